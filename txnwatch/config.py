@@ -43,17 +43,18 @@ def int_setting(spark: SparkSession, key: str, default: int) -> int:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Taken from the SparkContext checkpoint directory, else from ``spark.checkpoint.dir``.
-    Jobs never fall back to a machine-local temporary folder.
+    Taken from the SparkContext checkpoint directory, else from ``spark.checkpoint.dir``,
+    else a sub-folder of the session's warehouse folder (shared storage on a cluster).
+    Jobs never pick a machine-local temporary folder themselves.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/_txnwatch_work"
     return root.rstrip("/")
 
 

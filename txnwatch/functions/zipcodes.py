@@ -14,15 +14,24 @@ def zip5(raw: str | Column = "zip_code") -> Column:
     with zeros; anything else (including empty text) is null.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    s = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    # \A and \z anchor at the very ends of the text (Java's $ would also accept a final newline).
+    s = F.regexp_replace(c, r"\A[ \t]+|[ \t]+\z", "")
     return (
-        F.when(s.rlike(r"^[0-9]{5}$"), s)
-        .when(s.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(s, 1, 5))
-        .when(s.rlike(r"^[0-9]{1,4}$"), F.lpad(s, 5, "0"))
+        F.when(s.rlike(r"\A[0-9]{5}\z"), s)
+        .when(s.rlike(r"\A[0-9]{5}-[0-9]{4}\z"), F.substring(s, 1, 5))
+        .when(s.rlike(r"\A[0-9]{1,4}\z"), F.lpad(s, 5, "0"))
     )
 
 
 def is_clean_zip(raw: str | Column = "zip_code") -> Column:
     """True when the text is exactly five ASCII digits."""
     c = F.col(raw) if isinstance(raw, str) else raw
-    return c.rlike(r"^[0-9]{5}$")
+    return c.rlike(r"\A[0-9]{5}\z")
+
+
+def zip5_sql(raw: str = "zip_code") -> str:
+    """The same repair in DuckDB SQL, for reference queries."""
+    s = f"regexp_replace({raw}, '^[ \\t]+|[ \\t]+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({s}, '[0-9]{{5}}') THEN {s} "
+            f"WHEN regexp_full_match({s}, '[0-9]{{5}}-[0-9]{{4}}') THEN substr({s}, 1, 5) "
+            f"WHEN regexp_full_match({s}, '[0-9]{{1,4}}') THEN lpad({s}, 5, '0') END")

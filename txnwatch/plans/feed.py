@@ -64,3 +64,33 @@ def feed_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE).parquet(path)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_REASON = (
+    "CASE WHEN value IS NULL THEN 'null_value' "
+    "WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'malformed' "
+    "WHEN coalesce(json_type(value, '$.accountId'), 'NULL') = 'NULL' OR coalesce(json_type(value, '$.timestamp'), 'NULL') = 'NULL' "
+    "OR coalesce(json_type(value, '$.amount'), 'NULL') = 'NULL' THEN 'missing_field' "
+    "WHEN json_type(value, '$.accountId') NOT IN ('BIGINT', 'UBIGINT') OR json_type(value, '$.timestamp') NOT IN ('BIGINT', 'UBIGINT') "
+    "OR json_type(value, '$.amount') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "OR coalesce(json_type(value, '$.zipCode'), 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'bad_type' END")
+FEED_INGEST_SQL = (
+    "SELECT partition, \"offset\", CAST(json_extract(value, '$.accountId') AS BIGINT) AS account_id, "
+    "make_timestamp(CAST(json_extract(value, '$.timestamp') AS BIGINT) * 1000) AS ts, "
+    "CAST(json_extract(value, '$.amount') AS DOUBLE) AS amount, json_extract_string(value, '$.zipCode') AS zip_code, "
+    f"received_at FROM txn_feed WHERE ({_REASON}) IS NULL")
+FEED_QUARANTINE_REPORT_SQL = (
+    f"SELECT partition, {_REASON} AS reason, count(*) AS messages, min(\"offset\") AS first_offset, "
+    f"max(\"offset\") AS last_offset FROM txn_feed WHERE ({_REASON}) IS NOT NULL GROUP BY ALL")
+FEED_RETRY_DUPLICATES_SQL = (
+    "WITH f AS (SELECT partition, \"offset\", received_at, "
+    "first_value(\"offset\") OVER w AS first_offset, first_value(received_at) OVER w AS first_at FROM txn_feed "
+    "WHERE value IS NOT NULL WINDOW w AS (PARTITION BY partition, key, value ORDER BY \"offset\")) "
+    "SELECT partition, \"offset\", first_offset, epoch_us(received_at) - epoch_us(first_at) AS gap_us "
+    "FROM f WHERE \"offset\" > first_offset")
+FEED_PARTITION_PROGRESS_SQL = (
+    "SELECT partition, count(*) AS messages, min(\"offset\") AS min_offset, max(\"offset\") AS max_offset, "
+    "min(received_at) AS first_received_at, max(received_at) AS last_received_at, "
+    "count(*) FILTER (WHERE value IS NULL) AS null_values FROM txn_feed GROUP BY partition")

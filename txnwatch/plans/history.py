@@ -14,6 +14,7 @@ from txnwatch.rules import DETAILED, Rule
 from txnwatch.sinks.versioned import commit, current_version, read_current
 from txnwatch.sinks.writers import write_text_lines
 from txnwatch.sources.tables import ALERT_LOG, read_table
+from txnwatch.plans.sql_fragments import RULE_SET_ALERT_ROWS
 
 
 def distinct_alerts(alert_log: DataFrame) -> DataFrame:
@@ -110,3 +111,16 @@ def alert_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (stored.join(new, ["rule_id", "day"], "full")
             .select("rule_id", "day", F.coalesce("stored", F.lit(0)).alias("stored"),
                     F.coalesce("new", F.lit(0)).alias("new")))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+ALERT_LOG_COMPACTION_SQL = "SELECT DISTINCT ON (alert_id) * FROM alert_log"
+ALERT_LOG_TEXT_LINES_SQL = ("SELECT alert_id, printf('Alert detected: DetailedAlert(id=%d, message=%s)', account_id, message) "
+                            "AS line FROM alert_log WHERE message IS NOT NULL")
+ALERT_VOLUME_TREND_SQL = (
+    "WITH s AS (SELECT rule_id, CAST(make_timestamp(epoch_us(raised_at)) AS DATE) AS day, count(*) AS stored "
+    "FROM (SELECT DISTINCT ON (alert_id) * FROM alert_log) GROUP BY ALL), "
+    f"n AS (SELECT rule_id, CAST(make_timestamp(t) AS DATE) AS day, count(*) AS new FROM ({RULE_SET_ALERT_ROWS}) GROUP BY ALL) "
+    "SELECT coalesce(s.rule_id, n.rule_id) AS rule_id, coalesce(s.day, n.day) AS day, coalesce(stored, 0) AS stored, "
+    "coalesce(new, 0) AS new FROM s FULL OUTER JOIN n ON s.rule_id = n.rule_id AND s.day = n.day")

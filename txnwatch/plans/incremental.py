@@ -30,6 +30,7 @@ from txnwatch.operators.detect import detect, is_small, rule_condition
 from txnwatch.operators.sequence import pair_with_previous
 from txnwatch.rules import DETAILED, Rule
 from txnwatch.sources.tables import micros, read_table, usable
+from txnwatch.plans.sql_fragments import DETAILED_ALERT_ROWS, MESSAGE
 
 STATE = T.StructType([
     T.StructField("account_id", T.LongType()),
@@ -172,3 +173,10 @@ def backfill_alerts_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+INCREMENTAL_DAILY_ALERTS_SQL = (f"SELECT CAST(make_timestamp(t) AS DATE) AS day, seq, account_id AS id, {MESSAGE} AS message "
+                                f"FROM ({DETAILED_ALERT_ROWS})")
+BACKFILL_ALERTS_SQL = f"SELECT seq, account_id AS id, {MESSAGE} AS message FROM ({DETAILED_ALERT_ROWS})"

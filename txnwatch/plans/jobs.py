@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from txnwatch.config import fresh_folder
 from txnwatch.functions.messages import alert_line, alert_message
 from txnwatch.operators.detect import basic_alerts, detailed_alerts, detect
+from txnwatch.plans.sql_fragments import DETAILED_ALERT_ROWS, MESSAGE, RULE_SET_ALERT_ROWS, alert_where, no_stale_timer
+from txnwatch.plans.sql_fragments import paired as _paired_sql
+from txnwatch.plans.sql_fragments import usable as _usable_sql
 from txnwatch.rules import BASIC, DETAILED, Rule, rules_from_table
 from txnwatch.sinks.writers import read_alert_table, read_text_lines, write_alert_table, write_text_lines
 from txnwatch.sources.tables import read_table
@@ -43,6 +46,11 @@ def run_detailed_job(spark: SparkSession, source: str, output: str, rule: Rule =
 
 # ---- queries over a folder of tables -------------------------------------------------------
 
+def detailed_alerts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detailed alerts (id, message) over detailed_txns, without writing anything."""
+    return detailed_job(read_table(spark, tables_dir, "detailed_txns"))
+
+
 def basic_fraud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic job over basic_txns: alert table written, then read back (id)."""
     from txnwatch.sources.tables import table_path
@@ -93,3 +101,26 @@ def preset_alerts(txns: DataFrame, rule: Rule) -> DataFrame:
     alerts = detect(txns, [rule], columns=("zip_code",))
     message = alert_message() if rule.same_zip else F.lit(None).cast("string")
     return alerts.select(F.col("account_id").alias("id"), message.alias("message"))
+
+
+def preset_job_entry(spark: SparkSession, tables_dir: str, rule_name: str = "detailed") -> DataFrame:
+    """The command-line job for one named preset, run with this session; alerts read back."""
+    from txnwatch.cli import parse_args, run
+    from txnwatch.sources.tables import table_path
+    out = fresh_folder(spark, f"preset_{rule_name}")
+    args = parse_args(["--rule", rule_name, "--transactions", table_path(tables_dir, "detailed_txns"),
+                       "--rules", table_path(tables_dir, "rule_sets"), "--output", out])
+    run(spark, args)
+    return spark.read.schema(DETAILED_ALERT).parquet(out)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+BASIC_ALERTS_SQL = (f"WITH tx AS ({_usable_sql('basic_txns')}), p AS ({_paired_sql(zip_col=False)}) "
+                    f"SELECT account_id AS id FROM p WHERE {alert_where(1.0, 500.0, 60_000_000, False)}")
+BASIC_STALE_ALERTS_SQL = BASIC_ALERTS_SQL + f" AND {no_stale_timer(1.0, 60_000_000)}"
+DETAILED_ALERTS_SQL = f"SELECT account_id AS id, {MESSAGE} AS message FROM ({DETAILED_ALERT_ROWS})"
+DETAILED_STALE_ALERTS_SQL = (f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}) "
+                             f"SELECT account_id AS id, {MESSAGE} AS message FROM p "
+                             f"WHERE {alert_where(50.0, 500.0, 60_000_000, True)} AND {no_stale_timer(50.0, 60_000_000)}")
+RULE_SET_ALERTS_SQL = f"SELECT rule_id, seq, txn_id, account_id FROM ({RULE_SET_ALERT_ROWS})"

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from txnwatch.config import DEFAULT_ROWS_PER_CHUNK, ROWS_PER_CHUNK_KEY, int_setting
 from txnwatch.functions.calendar import US_PER_DAY, US_PER_HOUR, US_PER_MINUTE, utc_day
 from txnwatch.functions.zipcodes import is_clean_zip, zip5
+from txnwatch.functions.zipcodes import zip5_sql
+from txnwatch.plans.sql_fragments import is_nan
 from txnwatch.sources.tables import micros, one_per_seq, read_table
 
 
@@ -119,3 +121,37 @@ def event_time_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("lateness") > US_PER_DAY, 1)).alias("over_1d"),
         F.coalesce(F.max("lateness"), F.lit(0)).alias("max_lateness_us"),
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+DAY_OF = "CAST(make_timestamp(epoch_us({c})) AS DATE)"
+
+DELIVERY_QUALITY_DAILY_SQL = (
+    "WITH d AS (SELECT seq, count(*) AS copies, any_value(txn_id) AS txn_id, any_value(account_id) AS account_id, "
+    "any_value(ts) AS ts, any_value(amount) AS amount, any_value(zip_code) AS zip_code, "
+    "any_value(arrived_at) AS arrived_at FROM detailed_txns GROUP BY seq), "
+    "f AS (SELECT txn_id, min(seq) AS first_seq FROM detailed_txns GROUP BY txn_id) "
+    f"SELECT {DAY_OF.format(c='arrived_at')} AS day, sum(copies) AS rows, count(*) AS deliveries, "
+    "sum(copies) - count(*) AS repeats, count(*) FILTER (WHERE seq > first_seq) AS resends, "
+    "count(*) FILTER (WHERE account_id IS NULL) AS null_account, count(*) FILTER (WHERE ts IS NULL) AS null_ts, "
+    "count(*) FILTER (WHERE amount IS NULL) AS null_amount, "
+    f"count(*) FILTER (WHERE {is_nan('amount')}) AS nan_amount, "
+    "count(*) FILTER (WHERE zip_code IS NULL) AS null_zip, "
+    "count(*) FILTER (WHERE zip_code IS NOT NULL AND NOT regexp_full_match(zip_code, '[0-9]{5}')) AS bad_zip "
+    "FROM d JOIN f USING (txn_id) GROUP BY day")
+NORMALIZE_ZIP_CODES_SQL = (f"SELECT zip_code AS raw_zip, count(*) AS rows, {zip5_sql('zip_code')} AS zip5 "
+                           "FROM detailed_txns WHERE zip_code IS NOT NULL GROUP BY zip_code")
+LATE_ARRIVALS_DAILY_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (seq) *, epoch_us(arrived_at) - epoch_us(ts) AS delay FROM detailed_txns "
+    f"WHERE ts IS NOT NULL) SELECT {DAY_OF.format(c='ts')} AS day, count(*) AS rows, "
+    "count(*) FILTER (WHERE delay > 60000000) AS late_1m, count(*) FILTER (WHERE delay > 3600000000) AS late_1h, "
+    "count(*) FILTER (WHERE delay > 86400000000) AS late_1d, count(*) FILTER (WHERE delay < 0) AS early, "
+    "max(delay) AS max_delay_us FROM d GROUP BY day")
+EVENT_TIME_LATENESS_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (seq) seq, epoch_us(arrived_at) AS a, epoch_us(ts) AS e FROM detailed_txns "
+    "WHERE ts IS NOT NULL), l AS (SELECT greatest(coalesce(max(e) OVER (ORDER BY a, seq ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND 1 PRECEDING) - e, 0), 0) AS lateness FROM d) "
+    "SELECT count(*) AS rows, count(*) FILTER (WHERE lateness > 0) AS late_rows, "
+    "count(*) FILTER (WHERE lateness > 60000000) AS over_1m, count(*) FILTER (WHERE lateness > 3600000000) AS over_1h, "
+    "count(*) FILTER (WHERE lateness > 86400000000) AS over_1d, coalesce(max(lateness), 0) AS max_lateness_us FROM l")

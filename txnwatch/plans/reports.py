@@ -12,6 +12,10 @@ from txnwatch.functions.zipcodes import zip5
 from txnwatch.operators.dedup import first_delivery
 from txnwatch.operators.detect import detect, is_large, is_small, paired, same_zip
 from txnwatch.operators.sequence import pair_with_previous
+from txnwatch.functions.zipcodes import zip5_sql
+from txnwatch.plans.sql_fragments import DETAILED_ALERT_ROWS, MESSAGE, RULE_SET_ALERT_ROWS, alert_where, not_nan
+from txnwatch.plans.sql_fragments import paired as _paired_sql
+from txnwatch.plans.sql_fragments import usable as _usable_sql
 from txnwatch.rules import BASIC, DETAILED, Rule, rules_from_table
 from txnwatch.sources.tables import one_per_seq, read_table, usable
 
@@ -196,3 +200,66 @@ def clean_detailed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     txns = first_delivery(read_table(spark, tables_dir, "detailed_txns")).withColumn("zip_code", zip5("zip_code"))
     alerts = detect(txns, [DETAILED], columns=("txn_id", "zip_code"))
     return alerts.select("txn_id", F.col("account_id").alias("id"), alert_message().alias("message"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+ALERTS_PER_ACCOUNT_SQL = (f"SELECT account_id, count(*) AS alerts, min(arrived_at) AS first_alert, "
+                          f"max(arrived_at) AS last_alert, sum(amount) AS alerted_amount "
+                          f"FROM ({DETAILED_ALERT_ROWS}) GROUP BY account_id")
+ALERTS_PER_ZIP_SQL = (f"SELECT zip_code, count(*) AS alerts, count(DISTINCT account_id) AS accounts "
+                      f"FROM ({DETAILED_ALERT_ROWS}) GROUP BY zip_code")
+TOP_ALERT_ACCOUNTS_SQL = (f"SELECT CAST(row_number() OVER (ORDER BY alerts DESC, account_id) AS INTEGER) AS rank, "
+                          f"account_id, alerts FROM (SELECT account_id, count(*) AS alerts FROM ({DETAILED_ALERT_ROWS}) "
+                          f"GROUP BY account_id) QUALIFY rank <= 10")
+DAILY_RULE_ALERT_COUNTS_SQL = (f"SELECT rule_id, name, CAST(make_timestamp(t) AS DATE) AS day, count(*) AS alerts, "
+                               f"count(DISTINCT account_id) AS accounts FROM ({RULE_SET_ALERT_ROWS}) GROUP BY ALL")
+NEAR_MISS_PAIRS_SQL = (
+    f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}), "
+    f"c AS (SELECT *, t < prev_t + 60000000 AS in_time, coalesce(zip_code = prev_zip, false) AS zip_ok FROM p "
+    f"WHERE prev_amount < 50 AND amount > 500 AND {not_nan('amount')}) "
+    "SELECT seq, account_id, prev_seq, CASE WHEN in_time THEN 'zip' ELSE 'late' END AS reason, t - prev_t AS gap_us "
+    "FROM c WHERE in_time <> zip_ok")
+SMALL_LARGE_GAP_BUCKETS_SQL = (
+    f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}), "
+    f"c AS (SELECT t - prev_t AS gap, coalesce(zip_code = prev_zip, false) AS zip_ok FROM p "
+    f"WHERE prev_amount < 50 AND amount > 500 AND {not_nan('amount')}), "
+    "b AS (SELECT * FROM (VALUES ('<10s', 0, 10000000), ('10s-1m', 10000000, 60000000), "
+    "('1m-10m', 60000000, 600000000), ('10m-1h', 600000000, 3600000000), ('1h-1d', 3600000000, 86400000000), "
+    "('>=1d', 86400000000, 9223372036854775807)) v(bucket, lo, hi)) "
+    "SELECT b.bucket, count(c.gap) AS pairs, count(c.gap) FILTER (WHERE c.zip_ok) AS same_zip "
+    "FROM b LEFT JOIN c ON c.gap >= b.lo AND c.gap < b.hi GROUP BY b.bucket")
+_EVENT_ALERT_ROWS = (f"WITH tx AS ({_usable_sql(clock='ts')}), p AS ({_paired_sql()}) "
+                     f"SELECT * FROM p WHERE {alert_where(50.0, 500.0, 60_000_000, True)}")
+CLOCK_DISAGREEMENT_SQL = (
+    f"WITH a AS (SELECT seq, account_id, 'arrival' AS found_by FROM ({DETAILED_ALERT_ROWS}) "
+    f"UNION ALL SELECT seq, account_id, 'event' AS found_by FROM ({_EVENT_ALERT_ROWS})) "
+    "SELECT seq, any_value(account_id) AS account_id, any_value(found_by) AS found_by FROM a "
+    "GROUP BY seq HAVING count(*) = 1")
+ALERTS_LOST_TO_STALE_TIMERS_SQL = (
+    f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}), "
+    f"al AS (SELECT * FROM p WHERE {alert_where(50.0, 500.0, 60_000_000, True)}) "
+    "SELECT al.seq, al.account_id, (SELECT s.seq FROM tx s WHERE s.account_id = al.account_id AND s.amount < 50 "
+    "AND s.t + 60000000 > al.prev_t AND s.t + 60000000 <= al.t ORDER BY s.t, s.seq LIMIT 1) AS wiped_by "
+    "FROM al WHERE wiped_by IS NOT NULL")
+COMBINED_FEED_BASIC_ALERTS_SQL = (
+    f"WITH b AS ({_usable_sql('basic_txns')}), d AS ({_usable_sql()}), "
+    "tx AS (SELECT 'basic' AS feed, 0 AS feed_rank, account_id, t, seq, amount FROM b "
+    "UNION ALL SELECT 'detailed', 1, account_id, t, seq, amount FROM d), "
+    "p AS (SELECT *, lag(amount) OVER w AS prev_amount, lag(t) OVER w AS prev_t FROM tx "
+    "WINDOW w AS (PARTITION BY account_id ORDER BY t, feed_rank, seq)) "
+    f"SELECT feed, seq, account_id AS id FROM p WHERE {alert_where(1.0, 500.0, 60_000_000, False)}")
+EVENT_TIME_DETAILED_ALERTS_SQL = f"SELECT seq, txn_id, account_id AS id, {MESSAGE} AS message FROM ({_EVENT_ALERT_ROWS})"
+ACCOUNT_ACTIVITY_SUMMARY_SQL = (
+    f"WITH tx AS ({_usable_sql()}), "
+    "last AS (SELECT DISTINCT ON (account_id) account_id, zip_code FROM tx ORDER BY account_id, t DESC, seq DESC), "
+    "agg AS (SELECT account_id, count(*) AS rows, count(*) FILTER (WHERE amount < 50) AS small_rows, "
+    f"count(*) FILTER (WHERE amount > 500 AND {not_nan('amount')}) AS large_rows, "
+    f"sum(amount) FILTER (WHERE {not_nan('amount')}) AS total_amount, "
+    "min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival FROM tx GROUP BY account_id) "
+    "SELECT agg.*, last.zip_code AS last_zip FROM agg JOIN last USING (account_id)")
+CLEAN_DETAILED_ALERTS_SQL = (
+    "WITH f AS (SELECT DISTINCT ON (txn_id) * FROM detailed_txns ORDER BY txn_id, seq), "
+    f"c AS (SELECT * EXCLUDE (zip_code), {zip5_sql('zip_code')} AS zip_code FROM f), "
+    f"tx AS ({_usable_sql('c')}), p AS ({_paired_sql()}) "
+    f"SELECT txn_id, account_id AS id, {MESSAGE} AS message FROM p WHERE {alert_where(50.0, 500.0, 60_000_000, True)}")

@@ -10,6 +10,9 @@ from txnwatch.functions.calendar import plus_micros
 from txnwatch.operators.dedup import first_delivery
 from txnwatch.operators.detect import is_large, is_small, paired, same_zip
 from txnwatch.operators.sequence import Lookback
+from txnwatch.plans.sql_fragments import no_stale_timer, not_nan
+from txnwatch.plans.sql_fragments import paired as _paired_sql
+from txnwatch.plans.sql_fragments import usable as _usable_sql
 from txnwatch.rules import DETAILED
 from txnwatch.sources.tables import (
     BASIC_TXNS,
@@ -118,3 +121,32 @@ def dedup_basic_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_folder(spark, "basic_dedup")
     first_delivery(read_table(spark, tables_dir, "basic_txns")).write.parquet(out)
     return spark.read.schema(BASIC_TXNS).parquet(out)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------------
+
+SCAN_DETAILED_SQL = ("SELECT DISTINCT ON (seq) txn_id, account_id, ts, amount, zip_code, seq, arrived_at "
+                     "FROM detailed_txns WHERE account_id IS NOT NULL AND amount IS NOT NULL")
+SCAN_BASIC_SQL = ("SELECT DISTINCT ON (seq) txn_id, account_id, ts, amount, seq, arrived_at "
+                  "FROM basic_txns WHERE amount IS NOT NULL")
+SMALL_WITH_DEADLINE_SQL = (f"WITH tx AS ({_usable_sql()}) SELECT seq, account_id, arrived_at, "
+                           "arrived_at + INTERVAL 60 SECOND AS deadline FROM tx WHERE amount < 50")
+LARGE_TRANSACTIONS_SQL = ("SELECT DISTINCT ON (seq) seq, account_id, amount FROM detailed_txns "
+                          f"WHERE account_id IS NOT NULL AND amount > 500 AND {not_nan('amount')}")
+AFTER_SMALL_SQL = (f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}) "
+                   "SELECT seq, account_id, prev_seq, t - prev_t AS gap_us FROM p WHERE prev_amount < 50")
+SAME_ZIP_AS_PREVIOUS_SQL = (f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}) "
+                            "SELECT seq, account_id, prev_seq, zip_code FROM p WHERE zip_code = prev_zip")
+AFTER_EXPIRY_SQL = (
+    f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}) "
+    "SELECT seq, account_id, prev_seq, "
+    "CASE WHEN t >= prev_t + 60000000 THEN 'deadline' ELSE 'stale_timer' END AS cause FROM p "
+    f"WHERE prev_amount < 50 AND (t >= prev_t + 60000000 OR NOT {no_stale_timer(50.0, 60_000_000)})")
+ARMED_ACCOUNTS_AT_END_SQL = (
+    f"WITH tx AS ({_usable_sql()}), "
+    "last AS (SELECT DISTINCT ON (account_id) * FROM tx ORDER BY account_id, t DESC, seq DESC), "
+    "e AS (SELECT max(t) AS end_t FROM tx) "
+    "SELECT account_id, seq AS last_seq, arrived_at + INTERVAL 60 SECOND AS deadline, zip_code "
+    "FROM last, e WHERE amount < 50 AND t + 60000000 > end_t")
+DEDUP_DETAILED_TXNS_SQL = "SELECT DISTINCT ON (txn_id) * FROM detailed_txns ORDER BY txn_id, seq"
+DEDUP_BASIC_TXNS_SQL = "SELECT DISTINCT ON (txn_id) * FROM basic_txns ORDER BY txn_id, seq"

@@ -28,6 +28,7 @@ KEPT = T.StructType([
     T.StructField("zip_code", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("arrived_us", T.LongType()),
+    T.StructField("amount_missing", T.BooleanType()),
 ])
 
 
@@ -61,9 +62,12 @@ def _step(window_us: int):
 
 def dedup_stream(txns: DataFrame, window_us: int = US_PER_DAY, watermark: str = "10 minutes") -> DataFrame:
     """Kept deliveries (all columns) of a streaming transaction DataFrame."""
+    # pandas turns NaN into null on the way back to Spark; remember which amounts were null.
     keyed = (txns.withWatermark("arrived_at", watermark)
              .select("txn_id", "account_id", F.unix_micros("ts").alias("ts_us"), "amount", "zip_code", "seq",
-                     F.unix_micros("arrived_at").alias("arrived_us"), "arrived_at"))
+                     F.unix_micros("arrived_at").alias("arrived_us"), F.col("amount").isNull().alias("amount_missing"),
+                     "arrived_at"))
     kept = keyed.groupBy("txn_id").applyInPandasWithState(_step(window_us), KEPT, STATE, "append", "EventTimeTimeout")
-    return kept.select("txn_id", "account_id", F.timestamp_micros("ts_us").alias("ts"), "amount", "zip_code", "seq",
+    amount = F.when(~F.col("amount_missing"), F.coalesce(F.col("amount"), F.lit(float("nan"))))
+    return kept.select("txn_id", "account_id", F.timestamp_micros("ts_us").alias("ts"), amount.alias("amount"), "zip_code", "seq",
                        F.timestamp_micros("arrived_us").alias("arrived_at"))
