@@ -96,12 +96,14 @@ def pair_with_previous(
     seq: str = "seq",
     lookbacks: Sequence[Lookback] = (),
     rows_per_chunk: int | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Rows (copies sharing ``seq`` kept once) with their predecessor's values.
 
     Adds ``prev_seq``, ``prev_t`` and ``prev_<c>`` for each column in ``carry`` (null on an
     account's first row), plus one column per look-back.  Order within an account is
-    (t, seq); ``key``, ``t`` and ``seq`` must not be null.
+    (t, seq); ``key``, ``t`` and ``seq`` must not be null.  ``split=False`` skips the check
+    for accounts to split, for callers that know none is large enough.
     """
     spark = rows.sparkSession
     if rows_per_chunk is None:
@@ -112,7 +114,7 @@ def pair_with_previous(
     cols = list(rows.columns)
     marks = [F.coalesce(lb.mark, F.lit(False)).alias(f"__mark{i}") for i, lb in enumerate(lookbacks)]
     mark_names = [f"__mark{i}" for i in range(len(lookbacks))]
-    plan = split_plan(rows, key, t, rows_per_chunk, 2 * max_lag, max_keys)
+    plan = split_plan(rows, key, t, rows_per_chunk, 2 * max_lag, max_keys) if split else []
 
     if not plan:
         staged = rows.select(*cols, *marks)

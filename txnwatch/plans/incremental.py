@@ -3,10 +3,10 @@
 Daily runs: each run reads only the rows that arrived on one UTC day, plus the state the
 previous run left: for every account whose last row was small and whose window is still
 open at midnight, that row.  A pair spanning midnight is therefore found by the later day.
-A day's alerts and its end-of-day state are written under ``day=<d>/attempt=<n>``; the
-state is written last and marks the day as finished.  A restart continues after the last
-finished day, and re-running a day writes a new attempt that replaces the old one for
-readers, so reruns never duplicate alerts.
+A day's alerts and its end-of-day state are written under ``day=<d>/attempt=<n>`` (n grows
+with the time of the run); the state, which always holds a marker row, is written last and
+commits the attempt.  Readers take each day's alerts from its newest committed attempt, so a
+restart continues after the last finished day and re-running a day replaces that day only.
 
 Backfill: alerts whose large row arrived in [start, end) need history from one timeout
 before ``start`` only.  A predecessor further back is more than a timeout older than the
@@ -17,6 +17,7 @@ has no predecessor in the read set, and so no alert either.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from txnwatch.config import fresh_folder
 from txnwatch.functions.calendar import US_PER_DAY, utc_day
 from txnwatch.functions.messages import alert_message
 from txnwatch.operators.detect import detect, is_small, rule_condition
-from txnwatch.operators.sequence import pair_with_previous
+from txnwatch.config import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_ROWS_PER_CHUNK, MAX_SPLIT_KEYS_KEY,
+                             ROWS_PER_CHUNK_KEY, int_setting)
+from txnwatch.operators.sequence import pair_with_previous, split_plan
 from txnwatch.rules import DETAILED, Rule
 from txnwatch.sources.tables import micros, read_table, usable
 from txnwatch.plans.sql_fragments import DETAILED_ALERT_ROWS, MESSAGE
@@ -46,6 +49,9 @@ DAY_ALERTS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+_STATE_FILES = T.StructType([*STATE.fields, T.StructField("day", T.DateType()), T.StructField("attempt", T.LongType())])
+_ALERT_FILES = T.StructType([*DAY_ALERTS.fields, T.StructField("day", T.DateType()), T.StructField("attempt", T.LongType())])
+
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -54,38 +60,26 @@ def _day_bounds(day: dt.date) -> tuple[int, int]:
     return start, start + US_PER_DAY
 
 
-def _latest_attempts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """Rows of the newest attempt of every day under ``root`` (None if nothing is there)."""
+def _attempts(spark: SparkSession, state_root: str) -> dict[dt.date, int]:
+    """Newest committed attempt per day (one row per day comes back to the driver)."""
     try:
-        full = T.StructType([*schema.fields, T.StructField("day", T.DateType()),
-                             T.StructField("attempt", T.IntegerType())])
-        df = spark.read.schema(full).option("basePath", root).parquet(root)
+        df = spark.read.schema(_STATE_FILES).option("basePath", state_root).parquet(state_root)
     except AnalysisException:
-        return None
-    newest = df.groupBy("day").agg(F.max("attempt").alias("attempt"))
-    return df.join(F.broadcast(newest), ["day", "attempt"])
+        return {}
+    return {r["day"]: int(r["a"]) for r in df.groupBy("day").agg(F.max("attempt").alias("a")).collect()}
 
 
 def finished_days(spark: SparkSession, state_root: str) -> list[dt.date]:
-    """Days whose end-of-day state was written (one row per day comes back)."""
-    try:
-        df = spark.read.option("basePath", state_root).parquet(state_root)
-    except AnalysisException:
-        return []
-    return sorted(r["day"] for r in df.select("day").distinct().collect())
+    """Days whose end-of-day state was written."""
+    return sorted(_attempts(spark, state_root))
 
 
-def _attempt(spark: SparkSession, root: str, day: dt.date) -> int:
-    try:
-        row = (spark.read.option("basePath", root).parquet(root)
-               .where(F.col("day") == F.lit(day)).agg(F.max("attempt").alias("a")).first())
-    except AnalysisException:
-        return 0
-    return 0 if row is None or row["a"] is None else int(row["a"]) + 1
+def _day_path(root: str, day: dt.date, attempt: int) -> str:
+    return f"{root}/day={day.isoformat()}/attempt={attempt}"
 
 
 def run_day(spark: SparkSession, txns: DataFrame, day: dt.date, state: DataFrame | None,
-            alerts_root: str, state_root: str, rule: Rule = DETAILED) -> None:
+            alerts_root: str, state_root: str, attempt: int, rule: Rule = DETAILED, split: bool = True) -> None:
     """Detect alerts among the rows that arrived on ``day`` and write them with the state
     to carry into the next day."""
     if rule.stale_timers or rule.clock != "arrival":
@@ -95,15 +89,15 @@ def run_day(spark: SparkSession, txns: DataFrame, day: dt.date, state: DataFrame
             .select("account_id", "t", "seq", "amount", "zip_code", F.lit(False).alias("carried")))
     if state is not None:
         rows = rows.unionByName(state.select(*STATE.fieldNames(), F.lit(True).alias("carried")))
-    pairs = pair_with_previous(rows, ["amount", "zip_code"])
+    pairs = pair_with_previous(rows, ["amount", "zip_code"], split=split)
     alerts = (pairs.where(~F.col("carried") & rule_condition(rule))
               .select("seq", F.col("account_id").alias("id"), alert_message().alias("message")))
-    attempt = _attempt(spark, alerts_root, day)
-    alerts.write.parquet(f"{alerts_root}/day={day.isoformat()}/attempt={attempt}")
+    alerts.write.parquet(_day_path(alerts_root, day, attempt))
     last = rows.groupBy("account_id").agg(F.max(F.struct("t", "seq", "amount", "zip_code")).alias("l"))
     carry = (last.where(is_small("l.amount", rule.small_limit) & (F.col("l.t") + F.lit(rule.timeout_us) > F.lit(end)))
              .select("account_id", "l.t", "l.seq", "l.amount", "l.zip_code"))
-    carry.write.parquet(f"{state_root}/day={day.isoformat()}/attempt={attempt}")
+    marker = spark.createDataFrame([(None, None, None, None, None)], STATE)
+    carry.unionByName(marker).write.parquet(_day_path(state_root, day, attempt))
 
 
 def run_daily(spark: SparkSession, txns: DataFrame, alerts_root: str, state_root: str,
@@ -112,20 +106,25 @@ def run_daily(spark: SparkSession, txns: DataFrame, alerts_root: str, state_root
     (day, seq, id, message).  Days in ``rerun`` are run again from the previous day's state."""
     days = sorted(r["day"] for r in usable(txns, "arrival").select(utc_day("arrived_at").alias("day"))
                   .distinct().collect())
-    done = set(finished_days(spark, state_root)) - set(rerun)
-    prior = None
+    done = _attempts(spark, state_root)
+    # An account too small to split over the whole input is too small on any one day.
+    rows = usable(txns, "arrival").select("account_id", "t")
+    split = bool(split_plan(rows, "account_id", "t", int_setting(spark, ROWS_PER_CHUNK_KEY, DEFAULT_ROWS_PER_CHUNK),
+                            0, int_setting(spark, MAX_SPLIT_KEYS_KEY, DEFAULT_MAX_SPLIT_KEYS)))
+    prior: tuple[dt.date, int] | None = None
     for day in days:
-        if day not in done:
+        if day not in done or day in rerun:
+            attempt = time.time_ns() // 1000
             state = None
             if prior is not None:
-                all_states = _latest_attempts(spark, state_root, STATE)
-                state = all_states.where(F.col("day") == F.lit(prior)).select(*STATE.fieldNames())
-            run_day(spark, txns, day, state, alerts_root, state_root, rule)
-        prior = day
-    result = _latest_attempts(spark, alerts_root, DAY_ALERTS)
-    if result is None:
-        return spark.createDataFrame([], T.StructType([T.StructField("day", T.DateType()), *DAY_ALERTS.fields]))
-    return result.select("day", "seq", "id", "message")
+                state = (spark.read.schema(STATE).parquet(_day_path(state_root, *prior))
+                         .where(F.col("account_id").isNotNull()))
+            run_day(spark, txns, day, state, alerts_root, state_root, attempt, rule, split)
+            done[day] = attempt
+        prior = (day, done[day])
+    committed = spark.createDataFrame(sorted(done.items()), "day date, attempt long")
+    alerts = spark.read.schema(_ALERT_FILES).option("basePath", alerts_root).parquet(alerts_root)
+    return alerts.join(F.broadcast(committed), ["day", "attempt"]).select("day", "seq", "id", "message")
 
 
 def incremental_daily_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
