@@ -1,8 +1,10 @@
 """Scoring a transaction stream with a fixed model.
 
 Each account's last row is kept as state so a row's features (small predecessor, gap,
-same zip) see its true predecessor even when that came in an earlier micro-batch.  The
-pandas step only builds features; the score itself is a JVM expression.
+same zip) see its true predecessor even when that came in an earlier micro-batch.  State is
+grouped into buckets of accounts (``txnwatch.stream.stateBuckets``) so one pandas call
+handles many accounts.  The pandas step only builds features; the score itself is a JVM
+expression.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnwatch.config import int_setting
 from txnwatch.plans.labels import score_expression
 from txnwatch.rules import DETAILED
+from txnwatch.streaming.detector import BUCKETS_KEY
 
 FEATURES_OUT = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -27,53 +31,79 @@ FEATURES_OUT = T.StructType([
     T.StructField("same_zip", T.DoubleType()),
 ])
 STATE = T.StructType([
-    T.StructField("t", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("zip_code", T.StringType()),
+    T.StructField("account_id", T.ArrayType(T.LongType())),
+    T.StructField("t", T.ArrayType(T.LongType())),
+    T.StructField("seq", T.ArrayType(T.LongType())),
+    T.StructField("amount", T.ArrayType(T.DoubleType())),
+    T.StructField("zip_code", T.ArrayType(T.StringType())),
 ])
 
 
 def _features(small_limit: float, timeout_us: int):
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(chunks)
+        frames = [c for c in chunks if len(c)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["t", "seq"], kind="mergesort").drop_duplicates("seq")
-        last = state.get if state.exists else None
-        if last is not None:
-            rows = rows[rows["seq"] != last[1]]
+        rows = (pd.concat(frames, ignore_index=True)
+                .sort_values(["account_id", "t", "seq"], kind="mergesort").drop_duplicates("seq"))
+        if state.exists:
+            a, t_, s_, am, z = state.get
+            last = pd.DataFrame({"account_id": np.asarray(list(a), np.int64), "t": np.asarray(list(t_), np.int64),
+                                 "seq": np.asarray(list(s_), np.int64),
+                                 "amount": np.asarray([np.nan if v is None else v for v in am], float),
+                                 "zip_code": np.asarray(list(z), object)}).set_index("account_id")
+        else:
+            last = pd.DataFrame({"t": [], "seq": [], "amount": [], "zip_code": []},
+                                index=pd.Index([], dtype=np.int64, name="account_id"))
+        acct = rows["account_id"].to_numpy(np.int64)
+        pos = last.index.get_indexer(acct)
+        rows = rows[~((pos >= 0) & (rows["seq"].to_numpy() == last["seq"].to_numpy()[np.maximum(pos, 0)]
+                                    if len(last) else np.zeros(len(rows), bool)))]
         if not len(rows):
             return
+        acct = rows["account_id"].to_numpy(np.int64)
         t = rows["t"].to_numpy(np.int64)
-        amount = rows["amount"].to_numpy(np.float64)
+        amount = rows["amount"].to_numpy(float)
         zips = rows["zip_code"].to_numpy(object)
+        first = np.ones(len(rows), bool)
+        first[1:] = acct[1:] != acct[:-1]
         prev_t, prev_amount, prev_zip = np.roll(t, 1), np.roll(amount, 1), np.roll(zips, 1)
-        has_prev = np.ones(len(rows), bool)
-        if last is None:
-            has_prev[0] = False
-        else:
-            prev_t[0], prev_amount[0], prev_zip[0] = last[0], last[2], last[3]
+        has_prev = ~first
+        pos = last.index.get_indexer(acct)
+        hit = first & (pos >= 0)
+        if hit.any():
+            prev_t[hit] = last["t"].to_numpy(np.int64)[pos[hit]]
+            prev_amount[hit] = last["amount"].to_numpy(float)[pos[hit]]
+            prev_zip[hit] = last["zip_code"].to_numpy(object)[pos[hit]]
+        has_prev = has_prev | hit
         with np.errstate(invalid="ignore"):
             prev_small = has_prev & (prev_amount < small_limit) & ~np.isnan(prev_amount)
         within = has_prev & (t - prev_t < timeout_us)
         zip_ok = (has_prev & pd.Series(zips, dtype=object).notna().to_numpy()
                   & pd.Series(prev_zip, dtype=object).notna().to_numpy() & (zips == prev_zip))
-        tail = rows.iloc[-1]
-        state.update((int(tail["t"]), int(tail["seq"]), float(tail["amount"]),
-                      None if pd.isna(tail["zip_code"]) else str(tail["zip_code"])))
+        tail = rows.groupby("account_id", sort=False).tail(1).set_index("account_id")
+        merged = pd.concat([last[~last.index.isin(tail.index)], tail[["t", "seq", "amount", "zip_code"]]])
+        state.update((merged.index.astype(np.int64).tolist(), merged["t"].astype(np.int64).tolist(),
+                      merged["seq"].astype(np.int64).tolist(), [float(v) for v in merged["amount"]],
+                      [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
+                       for v in merged["zip_code"]]))
         yield pd.DataFrame({
-            "seq": rows["seq"].to_numpy(np.int64), "account_id": int(key[0]),
+            "seq": rows["seq"].to_numpy(np.int64), "account_id": acct,
             "log_amount": np.log1p(np.abs(amount)), "prev_small": prev_small.astype(float),
             "within_minute": within.astype(float), "same_zip": zip_ok.astype(float)})
     return step
 
 
-def score_stream(txns: DataFrame, coefficients: dict[str, float]) -> DataFrame:
-    """(seq, account_id, score) for every usable row of a streaming transaction DataFrame."""
+def score_stream(txns: DataFrame, coefficients: dict[str, float], buckets: int | None = None) -> DataFrame:
+    """(seq, account_id, score) for every usable row of a streaming transaction DataFrame.
+    Every account's last row stays in state: a row's predecessor may be arbitrarily old."""
+    spark = txns.sparkSession
+    if buckets is None:
+        buckets = int_setting(spark, BUCKETS_KEY, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = (txns.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull()
                        & F.col("arrived_at").isNotNull() & ~F.isnan("amount"))
-            .select("account_id", F.unix_micros("arrived_at").alias("t"), "seq", "amount", "zip_code"))
-    feats = rows.groupBy("account_id").applyInPandasWithState(
+            .select(F.pmod(F.xxhash64("account_id"), F.lit(buckets)).alias("bucket"), "account_id",
+                    F.unix_micros("arrived_at").alias("t"), "seq", "amount", "zip_code"))
+    feats = rows.groupBy("bucket").applyInPandasWithState(
         _features(DETAILED.small_limit, DETAILED.timeout_us), FEATURES_OUT, STATE, "append", "NoTimeout")
     return feats.select("seq", "account_id", score_expression(coefficients).alias("score"))
