@@ -202,6 +202,33 @@ def clean_detailed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.select("txn_id", F.col("account_id").alias("id"), alert_message().alias("message"))
 
 
+def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of rule presets: delivered rows flagged by both, by the first only and
+    by the second only, to see which presets add coverage.
+
+    Each flagged row gets a bit mask of the rules that flagged it; rows are then counted per
+    mask (at most 2^rules groups), and pairs are read off the small mask table.
+    """
+    rules, alerts = rule_set_alert_rows(spark, tables_dir)
+    ids = sorted(r.rule_id for r in rules)
+    if ids and (min(ids) < 0 or max(ids) > 62):
+        raise ValueError("rule ids must lie in 0..62 to form a bit mask")
+    masks = (alerts.groupBy("seq").agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), CAST(rule_id AS INT))"))
+                                       .alias("mask"))
+             .groupBy("mask").agg(F.count(F.lit(1)).alias("rows")))
+    pairs = F.array(*[F.struct(F.lit(a).cast("long").alias("rule_a"), F.lit(b).cast("long").alias("rule_b"))
+                      for a in ids for b in ids if a < b])
+
+    def has(rule: str):
+        return F.expr(f"shiftright(mask, CAST({rule} AS INT)) & 1") == 1
+
+    per_pair = masks.select("mask", "rows", F.explode(pairs).alias("p")).select("mask", "rows", "p.rule_a", "p.rule_b")
+    return per_pair.groupBy("rule_a", "rule_b").agg(
+        F.sum(F.when(has("rule_a") & has("rule_b"), F.col("rows")).otherwise(0)).alias("both"),
+        F.sum(F.when(has("rule_a") & ~has("rule_b"), F.col("rows")).otherwise(0)).alias("only_a"),
+        F.sum(F.when(~has("rule_a") & has("rule_b"), F.col("rows")).otherwise(0)).alias("only_b"))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------------------------
 
 ALERTS_PER_ACCOUNT_SQL = (f"SELECT account_id, count(*) AS alerts, min(arrived_at) AS first_alert, "
@@ -263,3 +290,11 @@ CLEAN_DETAILED_ALERTS_SQL = (
     f"c AS (SELECT * EXCLUDE (zip_code), {zip5_sql('zip_code')} AS zip_code FROM f), "
     f"tx AS ({_usable_sql('c')}), p AS ({_paired_sql()}) "
     f"SELECT txn_id, account_id AS id, {MESSAGE} AS message FROM p WHERE {alert_where(50.0, 500.0, 60_000_000, True)}")
+RULE_OVERLAP_SQL = (
+    f"WITH a AS (SELECT DISTINCT rule_id, seq FROM ({RULE_SET_ALERT_ROWS})), "
+    "m AS (SELECT seq, bit_or(CAST(1 AS BIGINT) << CAST(rule_id AS INTEGER)) AS mask FROM a GROUP BY seq), "
+    "p AS (SELECT x.rule_id AS rule_a, y.rule_id AS rule_b FROM rule_sets x JOIN rule_sets y ON x.rule_id < y.rule_id), "
+    "f AS (SELECT p.rule_a, p.rule_b, ((m.mask >> CAST(p.rule_a AS INTEGER)) & 1) = 1 AS ha, "
+    "((m.mask >> CAST(p.rule_b AS INTEGER)) & 1) = 1 AS hb FROM p, m) "
+    "SELECT rule_a, rule_b, count(*) FILTER (WHERE ha AND hb) AS both, count(*) FILTER (WHERE ha AND NOT hb) AS only_a, "
+    "count(*) FILTER (WHERE hb AND NOT ha) AS only_b FROM f GROUP BY rule_a, rule_b")
