@@ -1,4 +1,4 @@
-"""The original application's sixteen sample rows, replayed through the batch detector."""
+"""A sixteen-row sample (five accounts, three zip codes), replayed through the batch detector."""
 
 import pytest
 from pyspark.sql import functions as F

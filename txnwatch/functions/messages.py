@@ -1,12 +1,12 @@
 """Alert text.  Formatting runs in the JVM (java.util.Formatter, US locale), so ``%.2f``
-rounds half up, as the original job's String.format did."""
+rounds half up."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text of a detailed alert and of the line its sink prints, as the original job wrote them.
+# Text of a detailed alert and of the printed sink line for it.
 ALERT_MESSAGE_TEMPLATE = "Large transaction detected for account %d of amount %.2f at zip code %s"
 ALERT_LINE_TEMPLATE = "Alert detected: DetailedAlert(id=%d, message=%s)"
 

@@ -1,4 +1,4 @@
-"""The two jobs of the original application, over bounded input, plus per-rule runs."""
+"""The basic and detailed jobs over bounded input, plus per-rule runs."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def basic_fraud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def basic_stale_timers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Basic job as originally coded: every small row's timer fires, even after re-arming."""
+    """Basic job with stale timers: every small row's timer fires, even after re-arming."""
     from txnwatch.sources.tables import table_path
     out = run_basic_job(spark, table_path(tables_dir, "basic_txns"), fresh_folder(spark, "basic_stale_alerts"),
                         BASIC.with_(stale_timers=True, rule_id=3, name="basic_as_coded"))
@@ -82,7 +82,7 @@ def detailed_fraud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detailed_stale_timers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detailed job as originally coded (stale timers), written as alert lines and read back."""
+    """Detailed job with stale timers, written as alert lines and read back."""
     from txnwatch.sources.tables import table_path
     out = run_detailed_job(spark, table_path(tables_dir, "detailed_txns"), fresh_folder(spark, "detailed_stale_lines"),
                            DETAILED.with_(stale_timers=True, rule_id=4, name="detailed_as_coded"))

@@ -16,7 +16,7 @@ class Rule:
     timeout_ms: a small row arms its account for this long; a gap equal to it is too late.
     same_zip: the large row must carry exactly the small row's zip code (null never matches).
     stale_timers: every small row's timer fires and disarms the account, even after a newer
-        small row re-armed it (the behaviour of the original job as coded).
+        small row re-armed it (timers that are never cancelled).
     clock: 'arrival' orders and times rows by arrived_at, 'event' by the row's own ts.
     """
 
@@ -43,7 +43,7 @@ class Rule:
         return replace(self, **changes)
 
 
-# The two presets of the original jobs: small below 1.00 (basic) or 50.00 (detailed, which
+# The two presets: small below 1.00 (basic) or 50.00 (detailed, which
 # also needs the same zip code), large above 500.00, armed for one minute of arrival time.
 BASIC = Rule(1.00, 500.00, 60_000, same_zip=False, stale_timers=False, clock="arrival", rule_id=1, name="basic")
 DETAILED = Rule(50.00, 500.00, 60_000, same_zip=True, stale_timers=False, clock="arrival", rule_id=2, name="detailed")

@@ -1,5 +1,5 @@
-"""Batch sinks: alerts as a Parquet table, or as text lines the way the original sink printed
-them.  Writes are whole-folder and atomic per job through Spark's commit protocol."""
+"""Batch sinks: alerts as a Parquet table, or as printed alert lines in a text folder.
+Writes are whole-folder and atomic per job through Spark's commit protocol."""
 
 from __future__ import annotations
 
