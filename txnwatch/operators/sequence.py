@@ -55,8 +55,11 @@ class Lookback:
     lag_us: int
 
 
+# Split plans of recently seen inputs (by plan hash); a plan only steers where rows are
+# processed, so a stale entry can never change a result.
 _plan_cache: dict[tuple, list[tuple[int, int, int]]] = {}
 _plan_lock = threading.Lock()
+_PLAN_CACHE_SIZE = 256
 
 
 def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int,
@@ -83,6 +86,8 @@ def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width
         if width < span:
             plan.append((r[key], r["lo"], width))
     with _plan_lock:
+        if len(_plan_cache) >= _PLAN_CACHE_SIZE:
+            _plan_cache.pop(next(iter(_plan_cache)))
         _plan_cache[cache_key] = plan
     return plan
 

@@ -45,6 +45,7 @@ def small_rows_with_deadline(txns: DataFrame, small_limit: float = DETAILED.smal
 
 
 def small_with_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small detailed transactions that arm their account, with the instant the minute ends."""
     return small_rows_with_deadline(read_table(spark, tables_dir, "detailed_txns"))
 
 
