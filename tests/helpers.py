@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import types as T
-
 from txnwatch.sources.tables import DETAILED_TXNS
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -26,6 +24,3 @@ def txns(spark, rows):
 def alert_seqs(df) -> list[int]:
     return sorted(r["seq"] for r in df.select("seq").collect())
 
-
-SCHEMA = DETAILED_TXNS
-TS = T.TimestampType()

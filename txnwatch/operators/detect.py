@@ -71,11 +71,11 @@ def rule_condition(rule: Rule) -> Column:
 
 def paired(txns: DataFrame, clock: str, columns: Sequence[str], lookbacks: Sequence[Lookback] = ()) -> DataFrame:
     """Intake on ``clock`` and pair each row with its predecessor (amount and zip carried)."""
-    rows = usable(txns, clock)
+    base = usable(txns, clock)
     keep = list(dict.fromkeys(["account_id", "t", "seq", "amount", *columns]))
-    rows = rows.select(*[c for c in keep if c in rows.columns])
+    rows = base.select(*[c for c in keep if c in base.columns])
     carry = ["amount"] + (["zip_code"] if "zip_code" in rows.columns else [])
-    return pair_with_previous(rows, carry, lookbacks=lookbacks)
+    return pair_with_previous(rows, carry, lookbacks=lookbacks, probe=base)
 
 
 def detect(txns: DataFrame, rules: Sequence[Rule], columns: Sequence[str] = ("txn_id", "zip_code", "arrived_at")) -> DataFrame:

@@ -55,21 +55,20 @@ class Lookback:
     lag_us: int
 
 
-# Split plans of recently seen inputs (by plan hash); a plan only steers where rows are
+# Busy-account counts of recently seen inputs (by plan hash).  They only steer where rows are
 # processed, so a stale entry can never change a result.
-_plan_cache: dict[tuple, list[tuple[int, int, int]]] = {}
-_plan_lock = threading.Lock()
-_PLAN_CACHE_SIZE = 256
-
-
-def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int,
-               max_keys: int) -> list[tuple[int, int, int]]:
-    """(key, base, width) for each account to split into chunks of ``width`` microseconds."""
-    probe = rows.select(key, t)
-    cache_key = (probe.semanticHash(), key, t, rows_per_chunk, min_width, max_keys)
-    with _plan_lock:
-        if cache_key in _plan_cache:
-            return _plan_cache[cache_key]
+_stats_cache: dict[tuple, list[tuple[int, int, int, int]]] = {}
+_stats_lock = threading.Lock()
+_STATS_CACHE_SIZE = 256
+
+
+def _busy_accounts(probe: DataFrame, key: str, t: str, rows_per_chunk: int, max_keys: int
+                   ) -> list[tuple[int, int, int, int]]:
+    """(key, rows, first t, last t) of the accounts with more than ``rows_per_chunk`` rows."""
+    cache_key = (probe.semanticHash(), key, t, rows_per_chunk, max_keys)
+    with _stats_lock:
+        if cache_key in _stats_cache:
+            return _stats_cache[cache_key]
     heavy = (
         probe.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
@@ -78,17 +77,24 @@ def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width
         .limit(max_keys)
         .collect()
     )
+    stats = [(r[key], r["n"], r["lo"], r["hi"]) for r in heavy]
+    with _stats_lock:
+        if len(_stats_cache) >= _STATS_CACHE_SIZE:
+            _stats_cache.pop(next(iter(_stats_cache)))
+        _stats_cache[cache_key] = stats
+    return stats
+
+
+def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int,
+               max_keys: int) -> list[tuple[int, int, int]]:
+    """(key, base, width) for each account to split into chunks of ``width`` microseconds."""
     plan = []
-    for r in heavy:
-        chunks = math.ceil(r["n"] / rows_per_chunk)
-        span = r["hi"] - r["lo"] + 1
+    for account, n, lo, hi in _busy_accounts(rows.select(key, t), key, t, rows_per_chunk, max_keys):
+        chunks = math.ceil(n / rows_per_chunk)
+        span = hi - lo + 1
         width = max(min_width, math.ceil(span / chunks), 1)
         if width < span:
-            plan.append((r[key], r["lo"], width))
-    with _plan_lock:
-        if len(_plan_cache) >= _PLAN_CACHE_SIZE:
-            _plan_cache.pop(next(iter(_plan_cache)))
-        _plan_cache[cache_key] = plan
+            plan.append((account, lo, width))
     return plan
 
 
@@ -102,13 +108,15 @@ def pair_with_previous(
     lookbacks: Sequence[Lookback] = (),
     rows_per_chunk: int | None = None,
     split: bool = True,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Rows (copies sharing ``seq`` kept once) with their predecessor's values.
 
     Adds ``prev_seq``, ``prev_t`` and ``prev_<c>`` for each column in ``carry`` (null on an
     account's first row), plus one column per look-back.  Order within an account is
     (t, seq); ``key``, ``t`` and ``seq`` must not be null.  ``split=False`` skips the check
-    for accounts to split, for callers that know none is large enough.
+    for accounts to split, for callers that know none is large enough; ``probe`` (with the
+    ``key`` and ``t`` columns of the same rows) lets callers share that check across queries.
     """
     spark = rows.sparkSession
     if rows_per_chunk is None:
@@ -119,7 +127,7 @@ def pair_with_previous(
     cols = list(rows.columns)
     marks = [F.coalesce(lb.mark, F.lit(False)).alias(f"__mark{i}") for i, lb in enumerate(lookbacks)]
     mark_names = [f"__mark{i}" for i in range(len(lookbacks))]
-    plan = split_plan(rows, key, t, rows_per_chunk, 2 * max_lag, max_keys) if split else []
+    plan = split_plan(rows if probe is None else probe, key, t, rows_per_chunk, 2 * max_lag, max_keys) if split else []
 
     if not plan:
         staged = rows.select(*cols, *marks)
