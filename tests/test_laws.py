@@ -47,3 +47,13 @@ def test_backfill_range_equals_full_result_in_range(spark):
     part = backfill(txns, start, end).select("seq")
     assert _rows(part) == _rows(full)
     assert len(_rows(full)) > 0
+
+
+def test_stale_timer_alerts_are_a_subset(spark):
+    from txnwatch.operators.detect import detect
+    from txnwatch.rules import BASIC, DETAILED
+    txns = read_table(spark, data_dir("odd"), "detailed_txns")
+    for rule in (DETAILED, BASIC.with_(small_limit=50.0), DETAILED.with_(clock="event")):
+        default = {r["seq"] for r in detect(txns, [rule]).collect()}
+        stale = {r["seq"] for r in detect(txns, [rule.with_(stale_timers=True)]).collect()}
+        assert stale <= default
