@@ -109,6 +109,7 @@ def pair_with_previous(
     rows_per_chunk: int | None = None,
     split: bool = True,
     probe: DataFrame | None = None,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Rows (copies sharing ``seq`` kept once) with their predecessor's values.
 
@@ -117,6 +118,8 @@ def pair_with_previous(
     (t, seq); ``key``, ``t`` and ``seq`` must not be null.  ``split=False`` skips the check
     for accounts to split, for callers that know none is large enough; ``probe`` (with the
     ``key`` and ``t`` columns of the same rows) lets callers share that check across queries.
+    ``tiebreak`` columns order rows that share (t, seq), so that of two copies the one wanted
+    as the kept row comes first.
     """
     spark = rows.sparkSession
     if rows_per_chunk is None:
@@ -169,7 +172,7 @@ def pair_with_previous(
             staged = staged.unionByName(h)
         parts = [key, PART]
 
-    w = Window.partitionBy(*parts).orderBy(t, seq)
+    w = Window.partitionBy(*parts).orderBy(t, seq, *tiebreak)
     out = staged.select(
         "*",
         F.lag(seq).over(w).alias("prev_seq"),
