@@ -14,7 +14,7 @@ from txnwatch.plans.sql_fragments import paired as _paired_sql
 from txnwatch.plans.sql_fragments import usable as _usable_sql
 from txnwatch.rules import BASIC, DETAILED, Rule, rules_from_table
 from txnwatch.sinks.writers import read_alert_table, read_text_lines, write_alert_table, write_text_lines
-from txnwatch.sources.tables import read_table
+from txnwatch.sources.tables import BASIC_TXNS, DETAILED_TXNS, read_table, table_path
 
 BASIC_ALERT = T.StructType([T.StructField("id", T.LongType())])
 DETAILED_ALERT = T.StructType([T.StructField("id", T.LongType()), T.StructField("message", T.StringType())])
@@ -32,14 +32,12 @@ def detailed_job(txns: DataFrame, rule: Rule = DETAILED) -> DataFrame:
 
 def run_basic_job(spark: SparkSession, source: str, output: str, rule: Rule = BASIC) -> str:
     """Read basic transactions at ``source`` (declared schema) and write the alert table."""
-    from txnwatch.sources.tables import BASIC_TXNS
     txns = spark.read.schema(BASIC_TXNS).parquet(source)
     return write_alert_table(basic_job(txns, rule), output)
 
 
 def run_detailed_job(spark: SparkSession, source: str, output: str, rule: Rule = DETAILED) -> str:
     """Read detailed transactions at ``source`` and write one printed alert line per alert."""
-    from txnwatch.sources.tables import DETAILED_TXNS
     txns = spark.read.schema(DETAILED_TXNS).parquet(source)
     return write_text_lines(detailed_job(txns, rule).select(alert_line().alias("value")), output)
 
@@ -53,14 +51,12 @@ def detailed_alerts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basic_fraud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic job over basic_txns: alert table written, then read back (id)."""
-    from txnwatch.sources.tables import table_path
     out = run_basic_job(spark, table_path(tables_dir, "basic_txns"), fresh_folder(spark, "basic_alerts"))
     return read_alert_table(spark, out, BASIC_ALERT)
 
 
 def basic_stale_timers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic job with stale timers: every small row's timer fires, even after re-arming."""
-    from txnwatch.sources.tables import table_path
     out = run_basic_job(spark, table_path(tables_dir, "basic_txns"), fresh_folder(spark, "basic_stale_alerts"),
                         BASIC.with_(stale_timers=True, rule_id=3, name="basic_as_coded"))
     return read_alert_table(spark, out, BASIC_ALERT)
@@ -76,14 +72,12 @@ def _lines_to_alerts(lines: DataFrame) -> DataFrame:
 
 def detailed_fraud_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detailed job over detailed_txns: alert lines written as text, read back as (id, message)."""
-    from txnwatch.sources.tables import table_path
     out = run_detailed_job(spark, table_path(tables_dir, "detailed_txns"), fresh_folder(spark, "detailed_lines"))
     return _lines_to_alerts(read_text_lines(spark, out))
 
 
 def detailed_stale_timers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detailed job with stale timers, written as alert lines and read back."""
-    from txnwatch.sources.tables import table_path
     out = run_detailed_job(spark, table_path(tables_dir, "detailed_txns"), fresh_folder(spark, "detailed_stale_lines"),
                            DETAILED.with_(stale_timers=True, rule_id=4, name="detailed_as_coded"))
     return _lines_to_alerts(read_text_lines(spark, out))
@@ -106,7 +100,6 @@ def preset_alerts(txns: DataFrame, rule: Rule) -> DataFrame:
 def preset_job_entry(spark: SparkSession, tables_dir: str, rule_name: str = "detailed") -> DataFrame:
     """The command-line job for one named preset, run with this session; alerts read back."""
     from txnwatch.cli import parse_args, run
-    from txnwatch.sources.tables import table_path
     out = fresh_folder(spark, f"preset_{rule_name}")
     args = parse_args(["--rule", rule_name, "--transactions", table_path(tables_dir, "detailed_txns"),
                        "--rules", table_path(tables_dir, "rule_sets"), "--output", out])
