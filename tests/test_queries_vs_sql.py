@@ -38,6 +38,7 @@ CASES = {
     "account_activity_summary": (reports.account_activity_summary, reports.ACCOUNT_ACTIVITY_SUMMARY_SQL),
     "clean_detailed_alerts": (reports.clean_detailed_alerts, reports.CLEAN_DETAILED_ALERTS_SQL),
     "rule_overlap": (reports.rule_overlap, reports.RULE_OVERLAP_SQL),
+    "zip_changes_per_account": (reports.zip_changes_per_account, reports.ZIP_CHANGES_PER_ACCOUNT_SQL),
     "delivery_quality_daily": (quality.delivery_quality_daily, quality.DELIVERY_QUALITY_DAILY_SQL),
     "normalize_zip_codes": (quality.normalize_zip_codes, quality.NORMALIZE_ZIP_CODES_SQL),
     "late_arrivals_daily": (quality.late_arrivals_daily, quality.LATE_ARRIVALS_DAILY_SQL),

@@ -229,6 +229,19 @@ def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(~has("rule_a") & has("rule_b"), F.col("rows")).otherwise(0)).alias("only_b"))
 
 
+def zip_changes_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: how often consecutive transactions (arrival order, one row per delivery)
+    move to a different zip code, among the pairs where both zip codes are known.  A card
+    hopping between places is what the same-zip condition of the detailed rule guards against.
+    """
+    pairs = paired(read_table(spark, tables_dir, "detailed_txns"), "arrival", ("zip_code",))
+    known = F.col("zip_code").isNotNull() & F.col("prev_zip_code").isNotNull()
+    return (pairs.where(known).groupBy("account_id")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.count(F.when(F.col("zip_code") != F.col("prev_zip_code"), 1)).alias("changes"))
+            .withColumn("change_share", F.col("changes") / F.col("pairs")))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------------------------
 
 ALERTS_PER_ACCOUNT_SQL = (f"SELECT account_id, count(*) AS alerts, min(arrived_at) AS first_alert, "
@@ -298,3 +311,8 @@ RULE_OVERLAP_SQL = (
     "((m.mask >> CAST(p.rule_b AS INTEGER)) & 1) = 1 AS hb FROM p, m) "
     "SELECT rule_a, rule_b, count(*) FILTER (WHERE ha AND hb) AS both, count(*) FILTER (WHERE ha AND NOT hb) AS only_a, "
     "count(*) FILTER (WHERE hb AND NOT ha) AS only_b FROM f GROUP BY rule_a, rule_b")
+ZIP_CHANGES_PER_ACCOUNT_SQL = (
+    f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}) "
+    "SELECT account_id, count(*) AS pairs, count(*) FILTER (WHERE zip_code <> prev_zip) AS changes, "
+    "count(*) FILTER (WHERE zip_code <> prev_zip) / count(*) AS change_share "
+    "FROM p WHERE zip_code IS NOT NULL AND prev_zip IS NOT NULL GROUP BY account_id")
