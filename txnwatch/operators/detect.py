@@ -72,7 +72,8 @@ def rule_condition(rule: Rule) -> Column:
 def paired(txns: DataFrame, clock: str, columns: Sequence[str], lookbacks: Sequence[Lookback] = ()) -> DataFrame:
     """Intake on ``clock`` and pair each row with its predecessor (amount and zip carried)."""
     base = usable(txns, clock)
-    keep = list(dict.fromkeys(["account_id", "t", "seq", "amount", *columns]))
+    # zip_code is always carried when present: zip rules compare it with the predecessor's.
+    keep = list(dict.fromkeys(["account_id", "t", "seq", "amount", "zip_code", *columns]))
     rows = base.select(*[c for c in keep if c in base.columns])
     carry = ["amount"] + (["zip_code"] if "zip_code" in rows.columns else [])
     return pair_with_previous(rows, carry, lookbacks=lookbacks, probe=base)
