@@ -30,3 +30,26 @@ def test_unknown_rule_writes_nothing(spark):
     with pytest.raises(UnknownRule):
         run(spark, _args(tables, "no_such_rule", out))
     assert not os.path.exists(out.removeprefix("file:"))
+
+
+def test_command_line_exit_codes():
+    import pathlib
+    import subprocess
+    import sys
+    import tempfile
+
+    tmp_path = pathlib.Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    tables = data_dir("sf0.001")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    base = [sys.executable, "-m", "txnwatch", "--transactions", table_path(tables, "detailed_txns"),
+            "--rules", table_path(tables, "rule_sets")]
+    bad = subprocess.run(base + ["--rule", "no_such_rule", "--output", str(tmp_path / "bad")],
+                         env=env, capture_output=True, text=True, timeout=300)
+    assert bad.returncode == 2 and "unknown rule" in bad.stderr
+    assert not (tmp_path / "bad").exists()
+    good = subprocess.run(base + ["--rule", "detailed", "--output", str(tmp_path / "good")],
+                          env=env, capture_output=True, text=True, timeout=300)
+    assert good.returncode == 0, good.stderr[-2000:]
+    assert (tmp_path / "good" / "_SUCCESS").exists()
