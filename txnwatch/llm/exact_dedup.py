@@ -42,7 +42,9 @@ def mark_exact_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_
                   .drop(text, suspect, size, prefix, "of_size", "of_prefix"), "exact-dedup")
     groups = (rows.where(F.col(full).isNotNull()).groupBy(F.col(full).alias("of_full"))
               .agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
-    marked = rows.join(groups, F.col(full) == F.col("of_full"), "left").drop(full, "of_full")
+    # texts without a full hash join by their own ids, which match nothing but spread the rows
+    key = F.coalesce(F.col(full), F.concat(F.lit("#"), F.col(doc_id)))
+    marked = rows.join(groups, key == F.col("of_full"), "left").drop(full, "of_full")
     return marked.withColumns({
         "keep_id": F.coalesce("keep_id", doc_id), "group_size": F.coalesce("group_size", F.lit(1)),
     }).withColumn("kept", F.col(doc_id).eqNullSafe(F.col("keep_id")))
