@@ -8,7 +8,8 @@ the size at which listing subsets begins to cost more than scanning those lists.
 
 Documents of equal sets are one node of the join.  A list's nodes are first compared with one of
 them; only where that leaves a list in several groups are the remaining pairs across groups
-compared.  So thousands of copies of a text cost thousands of comparisons, not millions.
+compared: one by one in short lists, and in long ones by a product of incidence matrices, from
+which only links come out.  So thousands of versions of a text never become millions of rows.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from txnwatch.llm.tables import read_corpus, stored
 
 SCAN_COST = 40  # entries read per inverted list, for each subset that could be listed instead
 CLASS_RATIO = 1.25
+LONG_LIST = 40  # nodes of an inverted list above which its pairs are not listed one by one
+BLOCK_NODES = 1_000
 
 
 class SizeAwareKeys:
@@ -129,6 +132,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     return stored(pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"), "similar-sets")
 
 
+def _family_links(lists: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) between different groups among nodes that long lists connect.
+
+    Lists that share nodes mostly hold the same versions of one text, so their nodes are compared
+    as one family: in blocks of bounded size, every pair of blocks in a task of its own.
+    """
+    families = connected_components(lists.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")))
+    nodes = stored(families.join(lists.groupBy("node").agg(F.first("group").alias("group")), "node")
+                   .select("node", "group", F.col("component").alias("family")), "families")
+    blocks = nodes.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = placed.join(texts, "node").select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "group", "text")
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table.column("text").to_pylist(), n))
+        node, group = table.column("node").to_numpy(), table.column("group").to_numpy()
+        size = np.array([len(s) for s in sets])
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), size)
+        shared = count[column] > 1  # other shingles are in no intersection
+        _, column = np.unique(column[shared], return_inverse=True)
+        row, common = row[shared], np.zeros((len(sets), len(sets)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[row[a:b], column[a:b] - start] = 1
+            common += part @ part.T
+        alike = 100 * common >= percent * (size[:, None] + size - common)
+        one, two = np.nonzero(alike & (group[:, None] < group))
+        # one link between two groups is enough
+        _, first = np.unique(np.stack([group[one], group[two]]), axis=1, return_index=True)
+        one, two = node[one[first]], node[two[first]]
+        return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two)})
+
+    return stored(dealt.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long"), "family-links")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles (size of its set) and component_id, the smallest
     doc_id it can reach by links, itself included.
@@ -161,12 +204,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
         lists = stored(lists.join(split.select("key", "main"), "key"), "split-lists")
         if hub == "low":
             lists = lists.drop("group", "main")
-    # every pair across groups, with the largest group of a list on one side only
-    one = lists.where("group != main").select("key", F.col("node").alias("x"), F.col("group").alias("gx"), F.col("size").alias("sx"))
-    two = lists.select("key", F.col("node").alias("y"), F.col("group").alias("gy"), F.col("size").alias("sy"), "main")
+    long = lists.groupBy("key").agg((F.count("*") > LONG_LIST).alias("long"))
+    lists = stored(lists.join(long, "key"), "sized-lists")
+    # short lists: every pair across groups, with the largest group of a list on one side only
+    short = lists.where("NOT long")
+    one = short.where("group != main").select("key", F.col("node").alias("x"), F.col("group").alias("gx"), F.col("size").alias("sx"))
+    two = short.select("key", F.col("node").alias("y"), F.col("group").alias("gy"), F.col("size").alias("sy"), "main")
     near = (F.col("sx") * 100 >= F.col("sy") * percent) & (F.col("sy") * 100 >= F.col("sx") * percent)
     rest = one.join(two, "key").where((F.col("gx") != F.col("gy")) & near & ((F.col("gy") == F.col("main")) | (F.col("x") < F.col("y"))))
     found = _verified(rest.select(*pair("x", "y")).distinct(), texts, n, percent)
+    found = found.union(_family_links(lists.where("long"), texts, n, percent))
     if not found.isEmpty():
         groups = stored(connected_components(links.union(found)), "groups")
 
