@@ -23,9 +23,9 @@ from txnwatch.llm.shingles import _BASE, _INVERSE, _powers, mix
 from txnwatch.llm.suffixes import first_owners
 from txnwatch.llm.tables import read_corpus
 
-ANCHOR = 16  # bytes of the n-gram that names a window's group
+ANCHOR = 12  # bytes of the n-gram that names a window's group
 RUN_BYTES = 2_000_000
-SHARE_BYTES = 12_000_000  # of text, for one group of strings
+SHARE_BYTES = 6_000_000  # of text, for one group of strings
 
 _BYTE = np.random.default_rng(21).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -76,7 +76,7 @@ def _settle_equal(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return docs > lowest[group]
 
 
-SPAN_SCHEMA = "doc_id long, text_key long, start int, stop int"
+SPAN_SCHEMA = "doc_id long, text_key int, start int, stop int"
 
 
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
@@ -86,7 +86,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     shares = max(1, -(-size // SHARE_BYTES))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
             first = 0
@@ -112,7 +112,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
                         continue
                     sent = rows[~later[rows]]
                     text = take_spans(data, starts[sent], stops[sent] - starts[sent])
-                    columns = [own_ids[doc[sent]], own_keys[doc[sent]], at[sent], (stops - starts)[sent], place[sent]]
+                    columns = [np.diff(own_ids[doc[sent]], prepend=0), own_keys[doc[sent]], at[sent], (stops - starts)[sent], place[sent]]
                     done = rows[later[rows]]
                     settled = [own_ids[doc[done]], own_keys[doc[done]], at[done], at[done] + (stops - starts)[done]]
                     out["share"].append(k)
@@ -124,33 +124,36 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     def judge(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         done = [np.frombuffer(unpack(found), "<i8").reshape(4, -1) for found in table.column("found").to_pylist()]
-        meta, texts = [], []
+        rows, texts = [], []
         for sent in table.column("sent").to_pylist():
             count, raw = int.from_bytes(sent[-4:], "little"), unpack(sent[:-4])
-            meta.append(np.frombuffer(raw, "<i8", 5 * count).reshape(5, -1))
-            texts.append(np.frombuffer(raw, np.uint8, offset=40 * count))
-        done.append(_judged(np.concatenate(meta, axis=1), np.concatenate(texts), width))
+            ids, keys, at, lengths, place = np.frombuffer(raw, "<i8", 5 * count).reshape(5, -1)
+            data = np.frombuffer(raw, np.uint8, offset=40 * count)
+            sums, ends = _sums(data), np.cumsum(lengths)
+            anchors = _span_hashes(sums, ends - lengths + place, ends - lengths + place + ANCHOR)
+            rows.append(np.stack([np.cumsum(ids), keys, at, lengths, anchors.view("<i8"), _span_hashes(sums, ends - lengths, ends).view("<i8")]))
+            texts.append(data)
+        done.append(_judged(*np.concatenate(rows, axis=1), np.concatenate(texts), width))
         doc_id, text_key, start, stop = np.concatenate(done, axis=1)
-        return pa.table({"doc_id": doc_id, "text_key": text_key, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
+        return pa.table({"doc_id": doc_id, "text_key": text_key.astype(np.int32), "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
     packed = docs.select("doc_id", "text_key", "text").mapInArrow(strings, "share int, sent binary, found binary")
     return packed.groupBy("share").applyInArrow(judge, SPAN_SCHEMA)
 
 
-def _judged(meta: np.ndarray, data: np.ndarray, width: int) -> np.ndarray:
-    """Spans that an earlier document has, among all strings of some groups of windows."""
-    ids, keys, at, lengths, place = meta
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
-    sums = _sums(data)
-    anchors = _span_hashes(sums, starts + place, starts + place + ANCHOR)
+def _judged(ids, keys, at, lengths, anchors, hashes, data: np.ndarray, width: int) -> np.ndarray:
+    """Spans that an earlier document has, among all strings of some groups of windows.
+
+    Per string: its document and text key, its place there and length, and the hashes of its
+    group's n-gram and of itself; ``data`` holds the strings one after the other."""
+    starts = np.cumsum(lengths) - lengths
     # groups that only one document has say nothing
     _, group = np.unique(anchors, return_inverse=True)
     low, high = np.full(len(ids), np.iinfo(np.int64).max), np.full(len(ids), np.iinfo(np.int64).min)
     np.minimum.at(low, group, ids)
     np.maximum.at(high, group, ids)
     rows = np.flatnonzero(low[group] != high[group])
-    whole = _span_hashes(sums, starts[rows], ends[rows])
+    whole = hashes[rows]
     later = _settle_equal(whole, ids[rows])
     settled, rows, whole = rows[later], rows[~later], whole[~later]
     spans = [np.stack([ids[settled], keys[settled], at[settled], at[settled] + lengths[settled]])]
@@ -185,7 +188,7 @@ def cut_repeated_text(df: DataFrame, width: int = 50, text: str = "text", doc_id
     smaller doc_id, judged on the texts as they came.  Null counts as empty.  Rows without an id
     stay whole and take nothing from others; rows of equal ids do not affect each other.
     """
-    rows = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    rows = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.hash("text"))
     spans = repeated_spans(rows.where("doc_id IS NOT NULL"), width).distinct()
     of_doc = spans.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     of_doc = of_doc.select("doc_id", "text_key", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
