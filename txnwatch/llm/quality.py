@@ -48,10 +48,10 @@ def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def fit_evidence(labelled: DataFrame, bins: str, good: str) -> list[list[float]]:
-    """Per measure and bin the log-likelihood ratio of good to bad documents, with one added to
-    each count.  The result has a fixed size."""
+    """Per measure and bin the log-likelihood ratio of good to bad documents.  Every count
+    starts at a quarter, so that unseen bins weigh little.  The result has a fixed size."""
     counted = labelled.select(F.posexplode(bins).alias("measure", "bin"), F.col(good).cast("int").alias("good")).groupBy("measure", "bin", "good").count()
-    counts = np.ones((2, 6, BINS))
+    counts = np.full((2, 6, BINS), 0.25)
     for row in counted.collect():  # at most 6 * BINS * 2 rows
         counts[row.good, row.measure, row.bin] += row["count"]
     shares = counts / counts.sum(axis=2, keepdims=True)
