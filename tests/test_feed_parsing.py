@@ -36,3 +36,12 @@ def test_reasons_and_typed_fields(spark):
     assert parsed[1]["zip_code"] is None and parsed[1]["amount"] == 12.0
     assert parsed[3]["zip_code"] == "1"
     assert parsed[0]["ts"].year == 2026
+
+
+def test_text_behind_the_object_is_malformed(spark):
+    # deliberately corrupted messages
+    good = '{"accountId": 1, "timestamp": 5, "amount": 2.5}'
+    rows = [(0, i, "1", value, None) for i, value in enumerate([good, f"{good} junk", good + good, f"{good}]", f"{good}}}", f"{good}, {good}", f" {good} "])]
+    feed = spark.createDataFrame(rows, "partition int, offset long, key string, value string, received_at timestamp")
+    reasons = [r.reason for r in parse_messages(feed).orderBy("offset").collect()]
+    assert reasons == [None, *["malformed"] * 5, None]

@@ -25,7 +25,7 @@ def test_chunked_equals_unchunked(spark, folder):
     whole = _rows(detect(txns, RULES))
     spark.conf.set(ROWS_PER_CHUNK_KEY, "300")
     try:
-        plan = split_plan(usable(txns, "arrival").select("account_id", "t"), "account_id", "t", 300, 120_000_000, 1000)
+        plan = split_plan(usable(txns, "arrival").select("account_id", "t"), "account_id", "t", 300, 120_000_000)
         assert plan, "the busy account should be split"
         chunked = _rows(detect(txns, RULES))
     finally:

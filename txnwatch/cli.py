@@ -14,6 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from txnwatch.config import build_session
 from txnwatch.plans.jobs import preset_alerts
 from txnwatch.rules import rules_from_table
 from txnwatch.sources.tables import DETAILED_TXNS, RULE_SETS
@@ -43,7 +44,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = SparkSession.builder.appName(f"txnwatch-{args.rule}").getOrCreate()
+    spark = build_session(app_name=f"txnwatch-{args.rule}")
     try:
         run(spark, args)
     except UnknownRule as e:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,10 +13,6 @@ from pyspark.sql import SparkSession
 ROWS_PER_CHUNK_KEY = "txnwatch.sequence.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
-# At most this many hot accounts are split; the rest keep one ordered group each.
-MAX_SPLIT_KEYS_KEY = "txnwatch.sequence.maxSplitKeys"
-DEFAULT_MAX_SPLIT_KEYS = 20_000
-
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -44,17 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Taken from the SparkContext checkpoint directory, else from ``spark.checkpoint.dir``,
-    else a sub-folder of the session's warehouse folder (shared storage on a cluster).
-    Jobs never pick a machine-local temporary folder themselves.
+    else, in local mode only, a new temporary folder.  On a cluster one of the two must be set.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
-        root = f"{warehouse.rstrip('/')}/_txnwatch_work"
+        root = tempfile.mkdtemp(prefix="txnwatch-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

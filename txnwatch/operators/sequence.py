@@ -18,8 +18,7 @@ never the result; light accounts keep a single partition and pay nothing extra.
 
 Which accounts to split is decided from per-account counts, an aggregate that is combined
 map-side.  Only accounts above the threshold come back to the driver; their number is at
-most total_rows / rows_per_chunk and is further capped by ``maxSplitKeys`` (accounts past
-the cap are simply not split), so the broadcast table has a proven size bound.
+most total_rows / rows_per_chunk.
 """
 
 from __future__ import annotations
@@ -34,9 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnwatch.config import (
-    DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_ROWS_PER_CHUNK,
-    MAX_SPLIT_KEYS_KEY,
     ROWS_PER_CHUNK_KEY,
     int_setting,
 )
@@ -62,10 +59,9 @@ _stats_lock = threading.Lock()
 _STATS_CACHE_SIZE = 256
 
 
-def _busy_accounts(probe: DataFrame, key: str, t: str, rows_per_chunk: int, max_keys: int
-                   ) -> list[tuple[int, int, int, int]]:
+def _busy_accounts(probe: DataFrame, key: str, t: str, rows_per_chunk: int) -> list[tuple[int, int, int, int]]:
     """(key, rows, first t, last t) of the accounts with more than ``rows_per_chunk`` rows."""
-    cache_key = (probe.semanticHash(), key, t, rows_per_chunk, max_keys)
+    cache_key = (probe.semanticHash(), key, t, rows_per_chunk)
     with _stats_lock:
         if cache_key in _stats_cache:
             return _stats_cache[cache_key]
@@ -73,8 +69,6 @@ def _busy_accounts(probe: DataFrame, key: str, t: str, rows_per_chunk: int, max_
         probe.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
         .where(F.col("n") > rows_per_chunk)
-        .orderBy(F.col("n").desc(), F.col(key))
-        .limit(max_keys)
         .collect()
     )
     stats = [(r[key], r["n"], r["lo"], r["hi"]) for r in heavy]
@@ -85,11 +79,10 @@ def _busy_accounts(probe: DataFrame, key: str, t: str, rows_per_chunk: int, max_
     return stats
 
 
-def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int,
-               max_keys: int) -> list[tuple[int, int, int]]:
+def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int) -> list[tuple[int, int, int]]:
     """(key, base, width) for each account to split into chunks of ``width`` microseconds."""
     plan = []
-    for account, n, lo, hi in _busy_accounts(rows.select(key, t), key, t, rows_per_chunk, max_keys):
+    for account, n, lo, hi in _busy_accounts(rows.select(key, t), key, t, rows_per_chunk):
         chunks = math.ceil(n / rows_per_chunk)
         span = hi - lo + 1
         width = max(min_width, math.ceil(span / chunks), 1)
@@ -124,13 +117,12 @@ def pair_with_previous(
     spark = rows.sparkSession
     if rows_per_chunk is None:
         rows_per_chunk = int_setting(spark, ROWS_PER_CHUNK_KEY, DEFAULT_ROWS_PER_CHUNK)
-    max_keys = int_setting(spark, MAX_SPLIT_KEYS_KEY, DEFAULT_MAX_SPLIT_KEYS)
     max_lag = max((lb.lag_us for lb in lookbacks), default=0)
 
     cols = list(rows.columns)
     marks = [F.coalesce(lb.mark, F.lit(False)).alias(f"__mark{i}") for i, lb in enumerate(lookbacks)]
     mark_names = [f"__mark{i}" for i in range(len(lookbacks))]
-    plan = split_plan(rows if probe is None else probe, key, t, rows_per_chunk, 2 * max_lag, max_keys) if split else []
+    plan = split_plan(rows if probe is None else probe, key, t, rows_per_chunk, 2 * max_lag) if split else []
 
     if not plan:
         staged = rows.select(*cols, *marks)

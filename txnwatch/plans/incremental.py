@@ -28,8 +28,7 @@ from txnwatch.config import fresh_folder
 from txnwatch.functions.calendar import US_PER_DAY, utc_day
 from txnwatch.functions.messages import alert_message
 from txnwatch.operators.detect import detect, is_small, rule_condition
-from txnwatch.config import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_ROWS_PER_CHUNK, MAX_SPLIT_KEYS_KEY,
-                             ROWS_PER_CHUNK_KEY, int_setting)
+from txnwatch.config import DEFAULT_ROWS_PER_CHUNK, ROWS_PER_CHUNK_KEY, int_setting
 from txnwatch.operators.sequence import pair_with_previous, split_plan
 from txnwatch.rules import DETAILED, Rule
 from txnwatch.sources.tables import micros, read_table, usable
@@ -85,7 +84,9 @@ def run_day(spark: SparkSession, txns: DataFrame, day: dt.date, state: DataFrame
     if rule.stale_timers or rule.clock != "arrival":
         raise ValueError("daily runs carry the last row only: arrival clock, no stale timers")
     start, end = _day_bounds(day)
-    rows = (usable(txns, "arrival").where((F.col("t") >= start) & (F.col("t") < end))
+    # bounds on the stored column itself reach the files, so a day reads only its own row groups
+    of_day = (F.col("arrived_at") >= F.timestamp_micros(F.lit(start))) & (F.col("arrived_at") < F.timestamp_micros(F.lit(end)))
+    rows = (usable(txns.where(of_day), "arrival")
             .select("account_id", "t", "seq", "amount", "zip_code", F.lit(False).alias("carried")))
     if state is not None:
         rows = rows.unionByName(state.select(*STATE.fieldNames(), F.lit(True).alias("carried")))
@@ -109,8 +110,7 @@ def run_daily(spark: SparkSession, txns: DataFrame, alerts_root: str, state_root
     done = _attempts(spark, state_root)
     # An account too small to split over the whole input is too small on any one day.
     rows = usable(txns, "arrival").select("account_id", "t")
-    split = bool(split_plan(rows, "account_id", "t", int_setting(spark, ROWS_PER_CHUNK_KEY, DEFAULT_ROWS_PER_CHUNK),
-                            0, int_setting(spark, MAX_SPLIT_KEYS_KEY, DEFAULT_MAX_SPLIT_KEYS)))
+    split = bool(split_plan(rows, "account_id", "t", int_setting(spark, ROWS_PER_CHUNK_KEY, DEFAULT_ROWS_PER_CHUNK), 0))
     prior: tuple[dt.date, int] | None = None
     for day in days:
         if day not in done or day in rerun:

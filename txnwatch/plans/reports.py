@@ -206,21 +206,18 @@ def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of rule presets: delivered rows flagged by both, by the first only and
     by the second only, to see which presets add coverage.
 
-    Each flagged row gets a bit mask of the rules that flagged it; rows are then counted per
-    mask (at most 2^rules groups), and pairs are read off the small mask table.
+    Each flagged row gets the set of the rules that flagged it; rows are then counted per set
+    (at most 2^rules groups), and pairs are read off that small table.
     """
     rules, alerts = rule_set_alert_rows(spark, tables_dir)
     ids = sorted(r.rule_id for r in rules)
-    if ids and (min(ids) < 0 or max(ids) > 62):
-        raise ValueError("rule ids must lie in 0..62 to form a bit mask")
-    masks = (alerts.groupBy("seq").agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), CAST(rule_id AS INT))"))
-                                       .alias("mask"))
+    masks = (alerts.groupBy("seq").agg(F.sort_array(F.collect_set("rule_id")).alias("mask"))
              .groupBy("mask").agg(F.count(F.lit(1)).alias("rows")))
     pairs = F.array(*[F.struct(F.lit(a).cast("long").alias("rule_a"), F.lit(b).cast("long").alias("rule_b"))
                       for a in ids for b in ids if a < b])
 
     def has(rule: str):
-        return F.expr(f"shiftright(mask, CAST({rule} AS INT)) & 1") == 1
+        return F.array_contains("mask", F.col(rule))
 
     per_pair = masks.select("mask", "rows", F.explode(pairs).alias("p")).select("mask", "rows", "p.rule_a", "p.rule_b")
     return per_pair.groupBy("rule_a", "rule_b").agg(

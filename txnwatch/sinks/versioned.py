@@ -9,17 +9,15 @@ stay until whoever owns the folder prunes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(root).select(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    """The highest version whose write has finished, which its ``_SUCCESS`` file tells.  A version
+    may be without rows."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in files or []), default=None)
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -57,7 +57,11 @@ def _json_type(v: Column) -> Column:
 
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Feed rows with ``reason`` (null for valid messages) and the typed fields."""
-    doc = F.try_parse_json(F.col("value"))
+    # The parser stops after the first value.  Text behind it breaks an array or an object around
+    # it, and no text can go unnoticed in both.
+    alone = (F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}"))).isNotNull())
+    doc = F.when(alone, F.try_parse_json(F.col("value")))
     staged = feed.withColumn("__doc", doc)
     d = F.col("__doc")
     acct, ts, amount, zipc = (_field(d, n) for n in ("accountId", "timestamp", "amount", "zipCode"))
