@@ -96,6 +96,15 @@ def near_miss_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def zip_mismatch_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts where more than half of the small-then-large pairs fail on the zip test alone,
+    to review the same-zip condition."""
+    pairs = _small_large_pairs(read_table(spark, tables_dir, "detailed_txns"))
+    zip_only = (F.col("gap_us") < F.lit(DETAILED.timeout_us)) & ~F.col("zip_ok")
+    return (pairs.groupBy("account_id").agg(F.count(F.lit(1)).alias("pairs"), F.count_if(zip_only).alias("zip_only"))
+            .where(F.col("zip_only") * 2 > F.col("pairs")))
+
+
 # Gap buckets between a small row and the large row right after it: label, lower bound (us).
 GAP_BUCKETS = [
     ("<10s", 0),
@@ -257,6 +266,12 @@ NEAR_MISS_PAIRS_SQL = (
     f"WHERE prev_amount < 50 AND amount > 500 AND {not_nan('amount')}) "
     "SELECT seq, account_id, prev_seq, CASE WHEN in_time THEN 'zip' ELSE 'late' END AS reason, t - prev_t AS gap_us "
     "FROM c WHERE in_time <> zip_ok")
+ZIP_MISMATCH_ACCOUNTS_SQL = (
+    f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}), "
+    f"c AS (SELECT account_id, t < prev_t + 60000000 AND NOT coalesce(zip_code = prev_zip, false) AS zip_only FROM p "
+    f"WHERE prev_amount < 50 AND amount > 500 AND {not_nan('amount')}) "
+    "SELECT account_id, count(*) AS pairs, count(*) FILTER (WHERE zip_only) AS zip_only "
+    "FROM c GROUP BY account_id HAVING 2 * count(*) FILTER (WHERE zip_only) > count(*)")
 SMALL_LARGE_GAP_BUCKETS_SQL = (
     f"WITH tx AS ({_usable_sql()}), p AS ({_paired_sql()}), "
     f"c AS (SELECT t - prev_t AS gap, coalesce(zip_code = prev_zip, false) AS zip_ok FROM p "
