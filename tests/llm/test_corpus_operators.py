@@ -1,7 +1,6 @@
 """The corpus operators against plain restatements, on rows made up for the tests: null and empty
 texts, repeated rows, ties, empty tables and columns whose names the operators use themselves."""
 
-import hashlib
 import itertools
 import os
 import re

@@ -9,7 +9,6 @@ in which equal windows are neighbours.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm.pieces import runs, take_spans
-from txnwatch.llm.shingles import _BASE, _INVERSE, _powers, mix
+from txnwatch.llm.shingles import BASE, INVERSE, powers, mix
 from txnwatch.llm.suffixes import first_owners
 from txnwatch.llm.tables import read_corpus
 
@@ -31,11 +30,11 @@ _BYTE = np.random.default_rng(21).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers(BASE, len(data)), dtype=np.uint64)])
 
 
 def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
 def window_groups(data: np.ndarray, ends: np.ndarray, width: int):

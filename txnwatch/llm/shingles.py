@@ -14,8 +14,8 @@ _BYTE = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -25,7 +25,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     steps = np.full(count, base, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
@@ -42,13 +42,13 @@ def shingle_sets(texts: Iterable[str], n: int) -> Iterator[np.ndarray]:
         raw = [text.encode("utf-8", "surrogatepass") for text in run]
         data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
         # A word's hash is a difference of running sums of byte values times powers of a base.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers(BASE, len(data)), dtype=np.uint64)])
         edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[data]]).astype(np.int8)))
         starts, ends = edges[::2], edges[1::2]
-        words = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
+        words = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
         shingles = words
         for k in range(1, n):
-            shingles = mix(shingles[:-1] * np.uint64(_BASE) + words[k:]) if len(shingles) > 1 else shingles[:0]
+            shingles = mix(shingles[:-1] * np.uint64(BASE) + words[k:]) if len(shingles) > 1 else shingles[:0]
         bounds = np.searchsorted(starts, np.cumsum([0, *(len(r) + 1 for r in raw)])).tolist()
         for first, stop in zip(bounds, bounds[1:]):
             if stop - first >= n:
@@ -58,5 +58,5 @@ def shingle_sets(texts: Iterable[str], n: int) -> Iterator[np.ndarray]:
             else:
                 whole = np.uint64(stop - first)
                 for word in words[first:stop]:
-                    whole = mix(np.array([whole * np.uint64(_BASE) + word]))[0]
+                    whole = mix(np.array([whole * np.uint64(BASE) + word]))[0]
                 yield np.array([whole], np.uint64)
