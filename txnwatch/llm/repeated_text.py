@@ -2,9 +2,10 @@
 
 Equal strings are brought together by their content: every window of the wanted width belongs to
 the group of its lowest hashed n-gram, and consecutive windows of one group travel as one string.
-A task therefore holds all copies of its windows and can judge them by itself.  Strings that are
-equal as a whole are settled at once; the others go through a suffix array of the task's share,
-in which equal windows are neighbours.
+First only the hashes of these n-grams travel, which tells each document the groups that others
+have too; then the strings of those groups follow.  A task therefore holds all copies of its
+windows and can judge them by itself.  Strings that are equal as a whole are settled at once; the
+others go through a suffix array of the task's share, in which equal windows are neighbours.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from txnwatch.llm.shingles import BASE, INVERSE, powers, mix
 from txnwatch.llm.suffixes import first_owners
 from txnwatch.llm.tables import read_corpus
 
-ANCHOR = 12  # bytes of the n-gram that names a window's group
+ANCHOR = 24  # bytes of the n-gram that names a window's group
 RUN_BYTES = 2_000_000
-SHARE_BYTES = 6_000_000  # of text, for one group of strings
+HASH_SHARE_BYTES = 32_000_000  # of text, for one group of n-gram hashes
+SHARE_BYTES = 12_000_000  # of text, for one group of strings
 
 _BYTE = np.random.default_rng(21).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -43,9 +45,10 @@ def window_groups(data: np.ndarray, ends: np.ndarray, width: int):
     count = len(data) - width + 1
     if count <= 0:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
-    sums, at = _sums(data), np.arange(len(data) - ANCHOR + 1)
-    hashes = _span_hashes(sums, at, at + ANCHOR)
-    lowest, reach, span = hashes, 1, width - ANCHOR + 1
+    anchor = min(ANCHOR, width)
+    sums, at = _sums(data), np.arange(len(data) - anchor + 1)
+    hashes = _span_hashes(sums, at, at + anchor)
+    lowest, reach, span = hashes, 1, width - anchor + 1
     while reach < span:  # the minimum over twice the reach is that of two neighbours
         step = min(reach, span - reach)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -78,6 +81,69 @@ def _settle_equal(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 SPAN_SCHEMA = "doc_id long, text_key int, start int, stop int"
 
 
+def _runs_of_batches(batches: Iterator[pa.RecordBatch], width: int):
+    """Per run of texts: the rows' place in their batch, the batch, the joined bytes, the ends of the
+    texts and the strings of ``window_groups`` with the text of each."""
+    for batch in batches:
+        first = 0
+        for run in runs(batch.column("text").to_pylist(), RUN_BYTES):
+            raw = [text.encode("utf-8", "surrogatepass") for text in run]
+            data, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(r) for r in raw])
+            rows = slice(first, first + len(run))
+            first += len(run)
+            starts, stops, hashes, place = window_groups(data, ends, width)
+            if len(starts):
+                yield batch, rows, data, ends, starts, stops, hashes, place, np.searchsorted(ends, starts, side="right")
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of a hash; the lower half deals hashes to shares.  Two n-grams of a share that
+    agree in it by chance only make some strings travel for nothing."""
+    return hashes >> np.uint64(32)
+
+
+def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text_key) the short hashes of its groups that another doc_id has."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, rows, _, _, _, _, hashes, _, doc in _runs_of_batches(batches, width):
+            ids, keys = (batch.column(c).to_numpy()[rows] for c in ("doc_id", "text_key"))
+            share = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(shares)
+            # each hash once per document, ordered by share and document
+            order = np.lexsort([hashes, doc, share])
+            share, doc, hashes = share[order], doc[order], hashes[order]
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])])
+            share, doc, short = share[new], doc[new], _short(hashes[new]).astype("<u4")
+            edges = np.append(np.flatnonzero(np.diff(share.astype(np.int64), prepend=-1)), len(share))
+            out = {"share": share[edges[:-1]].astype(np.int32), "owners": [], "hashes": []}
+            for a, b in zip(edges, edges[1:]):
+                own, counts = np.unique(doc[a:b], return_counts=True)
+                out["owners"].append(np.stack([ids[own], keys[own], counts]).astype("<i8").tobytes())
+                out["hashes"].append(short[a:b].tobytes())
+            yield pa.RecordBatch.from_pydict({"share": pa.array(out["share"]), "owners": pa.array(out["owners"], pa.binary()),
+                                              "hashes": pa.array(out["hashes"], pa.binary())})
+
+    def shared(table: pa.Table) -> pa.Table:
+        ids, keys, counts = np.concatenate([np.frombuffer(o, "<i8").reshape(3, -1) for o in table.column("owners").to_pylist()], axis=1)
+        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
+        order = np.argsort(hashes, kind="stable")
+        owner = np.repeat(ids, counts)[order]
+        starts = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
+        several = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
+        wanted = np.zeros(len(hashes), dtype=bool)
+        wanted[order] = np.repeat(several, np.diff(starts, append=len(hashes)))
+        sizes = np.add.reduceat(wanted.astype(np.int64), np.cumsum(counts) - counts)
+        found = hashes[wanted].tobytes()
+        ends = 4 * np.cumsum(sizes)
+        some = np.flatnonzero(sizes)
+        return pa.table({"doc_id": ids[some], "text_key": keys[some].astype(np.int32),
+                         "hashes": pa.array([found[end - 4 * size:end] for end, size in zip(ends[some].tolist(), sizes[some].tolist())], pa.binary())})
+
+    packed = docs.select("doc_id", "text_key", "text").where("doc_id IS NOT NULL").mapInArrow(hashed, "share int, owners binary, hashes binary")
+    found = packed.groupBy("share").applyInArrow(shared, "doc_id long, text_key int, hashes binary")
+    return found.groupBy("doc_id", "text_key").agg(F.collect_list("hashes").alias("hashes"))
+
+
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """Byte spans (doc_id, text_key, start, stop) of ``docs`` covered by windows that a document
     of a smaller doc_id also has.  ``docs`` has doc_id, text_key and text."""
@@ -86,39 +152,36 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            first = 0
-            for run in runs(batch.column("text").to_pylist(), RUN_BYTES):
-                raw = [text.encode("utf-8", "surrogatepass") for text in run]
-                data, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(r) for r in raw])
-                own_ids, own_keys = ids[first:first + len(run)], keys[first:first + len(run)]
-                first += len(run)
-                starts, stops, hashes, place = window_groups(data, ends, width)
-                if not len(starts):
+        with_groups = (batch.filter(batch.column("hashes").is_valid()) for batch in batches)
+        for batch, rows, data, ends, starts, stops, hashes, place, doc in _runs_of_batches(with_groups, width):
+            own_ids, own_keys = (batch.column(c).to_numpy()[rows] for c in ("doc_id", "text_key"))
+            known = [np.frombuffer(b"".join(found), "<u4") for found in batch.column("hashes")[rows].to_pylist()]
+            known = np.concatenate(known) + (np.repeat(np.arange(len(known), dtype=np.uint64), [len(k) for k in known]) << np.uint64(32))
+            shared = np.isin(_short(hashes) + (doc.astype(np.uint64) << np.uint64(32)), known)
+            starts, stops, hashes, place, doc = (column[shared] for column in (starts, stops, hashes, place, doc))
+            if not len(starts):
+                continue
+            at = starts - (ends[doc] - np.diff(ends, prepend=0)[doc])
+            # copies within the run are settled here: only the first document's strings travel
+            later = _settle_equal(_span_hashes(_sums(data), starts, stops), own_ids[doc])
+            share = (hashes % np.uint64(shares)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            bounds = np.searchsorted(share[order], np.arange(shares + 1))
+            out = {"share": [], "found": [], "sent": []}
+            for k in range(shares):
+                rows = order[bounds[k]:bounds[k + 1]]
+                if not len(rows):
                     continue
-                doc = np.searchsorted(ends, starts, side="right")
-                at = starts - (ends[doc] - np.array([len(r) for r in raw])[doc])
-                # copies within the run are settled here: only the first document's strings travel
-                later = _settle_equal(_span_hashes(_sums(data), starts, stops), own_ids[doc])
-                share = (hashes % np.uint64(shares)).astype(np.int64)
-                order = np.argsort(share, kind="stable")
-                bounds = np.searchsorted(share[order], np.arange(shares + 1))
-                out = {"share": [], "found": [], "sent": []}
-                for k in range(shares):
-                    rows = order[bounds[k]:bounds[k + 1]]
-                    if not len(rows):
-                        continue
-                    sent = rows[~later[rows]]
-                    text = take_spans(data, starts[sent], stops[sent] - starts[sent])
-                    columns = [np.diff(own_ids[doc[sent]], prepend=0), own_keys[doc[sent]], at[sent], (stops - starts)[sent], place[sent]]
-                    done = rows[later[rows]]
-                    settled = [own_ids[doc[done]], own_keys[doc[done]], at[done], at[done] + (stops - starts)[done]]
-                    out["share"].append(k)
-                    out["sent"].append(pack(np.stack(columns).astype("<i8").tobytes() + text.tobytes()) + len(sent).to_bytes(4, "little"))
-                    out["found"].append(pack(np.stack(settled).astype("<i8").tobytes()))
-                yield pa.RecordBatch.from_pydict({"share": pa.array(out["share"], pa.int32()), "sent": pa.array(out["sent"], pa.binary()),
-                                                  "found": pa.array(out["found"], pa.binary())})
+                sent = rows[~later[rows]]
+                text = take_spans(data, starts[sent], stops[sent] - starts[sent])
+                columns = [np.diff(own_ids[doc[sent]], prepend=0), own_keys[doc[sent]], at[sent], (stops - starts)[sent], place[sent]]
+                done = rows[later[rows]]
+                settled = [own_ids[doc[done]], own_keys[doc[done]], at[done], at[done] + (stops - starts)[done]]
+                out["share"].append(k)
+                out["sent"].append(pack(np.stack(columns).astype("<i8").tobytes() + text.tobytes()) + len(sent).to_bytes(4, "little"))
+                out["found"].append(pack(np.stack(settled).astype("<i8").tobytes()))
+            yield pa.RecordBatch.from_pydict({"share": pa.array(out["share"], pa.int32()), "sent": pa.array(out["sent"], pa.binary()),
+                                              "found": pa.array(out["found"], pa.binary())})
 
     def judge(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -129,14 +192,16 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
             ids, keys, at, lengths, place = np.frombuffer(raw, "<i8", 5 * count).reshape(5, -1)
             data = np.frombuffer(raw, np.uint8, offset=40 * count)
             sums, ends = _sums(data), np.cumsum(lengths)
-            anchors = _span_hashes(sums, ends - lengths + place, ends - lengths + place + ANCHOR)
+            anchors = _span_hashes(sums, ends - lengths + place, ends - lengths + place + min(ANCHOR, width))
             rows.append(np.stack([np.cumsum(ids), keys, at, lengths, anchors.view("<i8"), _span_hashes(sums, ends - lengths, ends).view("<i8")]))
             texts.append(data)
         done.append(_judged(*np.concatenate(rows, axis=1), np.concatenate(texts), width))
         doc_id, text_key, start, stop = np.concatenate(done, axis=1)
         return pa.table({"doc_id": doc_id, "text_key": text_key.astype(np.int32), "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
-    packed = docs.select("doc_id", "text_key", "text").mapInArrow(strings, "share int, sent binary, found binary")
+    # Left joins here and in cut_repeated_text let both use one exchange of the texts.
+    groups = shared_groups(docs, width, max(1, -(-size // HASH_SHARE_BYTES)))
+    packed = docs.join(groups, ["doc_id", "text_key"], "left").mapInArrow(strings, "share int, sent binary, found binary")
     return packed.groupBy("share").applyInArrow(judge, SPAN_SCHEMA)
 
 
@@ -188,7 +253,7 @@ def cut_repeated_text(df: DataFrame, width: int = 50, text: str = "text", doc_id
     stay whole and take nothing from others; rows of equal ids do not affect each other.
     """
     rows = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.hash("text"))
-    spans = repeated_spans(rows.where("doc_id IS NOT NULL"), width).distinct()
+    spans = repeated_spans(rows, width).distinct()
     of_doc = spans.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     of_doc = of_doc.select("doc_id", "text_key", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
 
