@@ -5,9 +5,11 @@ import os
 import pytest
 
 from tests.conftest import data_dir
-from txnwatch.cli import UnknownRule, parse_args, run
+from tests.test_sample_rows import sample
+from txnwatch.cli import UnknownRule, parse_args, run, start
 from txnwatch.config import fresh_folder
 from txnwatch.sources.tables import table_path
+from txnwatch.streaming.batches import committed
 
 
 def _args(tables, rule, out):
@@ -32,6 +34,20 @@ def test_unknown_rule_writes_nothing(spark):
     assert not os.path.exists(out.removeprefix("file:"))
 
 
+def test_live_job_goes_on_where_it_stopped(spark):
+    tables, out, feed = data_dir("sf0.001"), fresh_folder(spark, "cli_live"), fresh_folder(spark, "cli_feed")
+    args = _args(tables, "detailed", out)
+    args.transactions, args.live = feed, "1 second"
+    for seqs in ("seq < 10", "seq >= 10"):
+        sample(spark, 0.1, 2).where(seqs).coalesce(1).write.mode("append").parquet(feed)
+        query = start(spark, args)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert committed(spark, f"{out}/state", f"{out}/lines", "value string", "text").count() == 10
+
+
 def test_command_line_exit_codes():
     import pathlib
     import subprocess
