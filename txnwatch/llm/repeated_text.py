@@ -102,6 +102,12 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(32)
 
 
+def _owned_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, text key and number of hashes of each owner, and the hashes of all owners in order."""
+    owners = [np.frombuffer(o, "<i8").reshape(3, -1) for o in table.column("owners").to_pylist()]
+    return *np.concatenate(owners, axis=1), np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
+
+
 def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
     """Per row of ``docs`` (doc_id, text_key) the short hashes of its groups that another doc_id has."""
 
@@ -124,8 +130,7 @@ def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
                                               "hashes": pa.array(out["hashes"], pa.binary())})
 
     def shared(table: pa.Table) -> pa.Table:
-        ids, keys, counts = np.concatenate([np.frombuffer(o, "<i8").reshape(3, -1) for o in table.column("owners").to_pylist()], axis=1)
-        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
+        ids, keys, counts, hashes = _owned_hashes(table)
         order = np.argsort(hashes, kind="stable")
         owner = np.repeat(ids, counts)[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
@@ -133,15 +138,29 @@ def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
         wanted = np.zeros(len(hashes), dtype=bool)
         wanted[order] = np.repeat(several, np.diff(starts, append=len(hashes)))
         sizes = np.add.reduceat(wanted.astype(np.int64), np.cumsum(counts) - counts)
-        found = hashes[wanted].tobytes()
-        ends = 4 * np.cumsum(sizes)
+        found, begins = hashes[wanted], np.cumsum(sizes) - sizes
+        # the answers travel together for many documents
         some = np.flatnonzero(sizes)
-        return pa.table({"doc_id": ids[some], "text_key": keys[some].astype(np.int32),
-                         "hashes": pa.array([found[end - 4 * size:end] for end, size in zip(ends[some].tolist(), sizes[some].tolist())], pa.binary())})
+        some = some[np.argsort(ids[some] % shares, kind="stable")]
+        parts = np.split(some, np.flatnonzero(np.diff(ids[some] % shares)) + 1) if len(some) else []
+        return pa.table({
+            "part": pa.array([ids[part[0]] % shares for part in parts], pa.int32()),
+            "owners": pa.array([np.stack([ids[part], keys[part], sizes[part]]).astype("<i8").tobytes() for part in parts], pa.binary()),
+            "hashes": pa.array([take_spans(found, begins[part], sizes[part]).tobytes() for part in parts], pa.binary())})
+
+    def by_document(table: pa.Table) -> pa.Table:
+        ids, keys, counts, hashes = _owned_hashes(table)
+        begins, order = np.cumsum(counts) - counts, np.lexsort([keys, ids])
+        ids, keys, counts = ids[order], keys[order], counts[order]
+        found = take_spans(hashes, begins[order], counts).tobytes()
+        new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]))
+        edges = 4 * np.append((np.cumsum(counts) - counts)[new], counts.sum())
+        return pa.table({"doc_id": ids[new], "text_key": keys[new].astype(np.int32),
+                         "hashes": pa.array([found[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist())], pa.binary())})
 
     packed = docs.select("doc_id", "text_key", "text").where("doc_id IS NOT NULL").mapInArrow(hashed, "share int, owners binary, hashes binary")
-    found = packed.groupBy("share").applyInArrow(shared, "doc_id long, text_key int, hashes binary")
-    return found.groupBy("doc_id", "text_key").agg(F.collect_list("hashes").alias("hashes"))
+    answers = packed.groupBy("share").applyInArrow(shared, "part int, owners binary, hashes binary")
+    return answers.groupBy("part").applyInArrow(by_document, "doc_id long, text_key int, hashes binary")
 
 
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
@@ -155,7 +174,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         with_groups = (batch.filter(batch.column("hashes").is_valid()) for batch in batches)
         for batch, rows, data, ends, starts, stops, hashes, place, doc in _runs_of_batches(with_groups, width):
             own_ids, own_keys = (batch.column(c).to_numpy()[rows] for c in ("doc_id", "text_key"))
-            known = [np.frombuffer(b"".join(found), "<u4") for found in batch.column("hashes")[rows].to_pylist()]
+            known = [np.frombuffer(found, "<u4") for found in batch.column("hashes")[rows].to_pylist()]
             known = np.concatenate(known) + (np.repeat(np.arange(len(known), dtype=np.uint64), [len(k) for k in known]) << np.uint64(32))
             shared = np.isin(_short(hashes) + (doc.astype(np.uint64) << np.uint64(32)), known)
             starts, stops, hashes, place, doc = (column[shared] for column in (starts, stops, hashes, place, doc))
