@@ -25,7 +25,7 @@ from txnwatch.llm.tables import read_corpus
 
 ANCHOR = 24  # bytes of the n-gram that names a window's group
 RUN_BYTES = 2_000_000
-HASH_SHARE_BYTES = 32_000_000  # of text, for one group of n-gram hashes
+HASH_SHARE_BYTES = 64_000_000  # of text, for one group of n-gram hashes
 SHARE_BYTES = 12_000_000  # of text, for one group of strings
 
 _BYTE = np.random.default_rng(21).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -102,10 +102,15 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(32)
 
 
+def _packed_owners(ids: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> bytes:
+    return zstandard.compress(np.stack([np.diff(ids, prepend=0), keys, counts]).astype("<i8").tobytes())
+
+
 def _owned_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Document, text key and number of hashes of each owner, and the hashes of all owners in order."""
-    owners = [np.frombuffer(o, "<i8").reshape(3, -1) for o in table.column("owners").to_pylist()]
-    return *np.concatenate(owners, axis=1), np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
+    owners = [np.frombuffer(zstandard.decompress(o), "<i8").reshape(3, -1) for o in table.column("owners").to_pylist()]
+    ids = np.concatenate([np.cumsum(steps) for steps, _, _ in owners])
+    return ids, *np.concatenate([o[1:] for o in owners], axis=1), np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
 
 
 def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
@@ -124,7 +129,7 @@ def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
             out = {"share": share[edges[:-1]].astype(np.int32), "owners": [], "hashes": []}
             for a, b in zip(edges, edges[1:]):
                 own, counts = np.unique(doc[a:b], return_counts=True)
-                out["owners"].append(np.stack([ids[own], keys[own], counts]).astype("<i8").tobytes())
+                out["owners"].append(_packed_owners(ids[own], keys[own], counts))
                 out["hashes"].append(short[a:b].tobytes())
             yield pa.RecordBatch.from_pydict({"share": pa.array(out["share"]), "owners": pa.array(out["owners"], pa.binary()),
                                               "hashes": pa.array(out["hashes"], pa.binary())})
@@ -145,7 +150,7 @@ def shared_groups(docs: DataFrame, width: int, shares: int) -> DataFrame:
         parts = np.split(some, np.flatnonzero(np.diff(ids[some] % shares)) + 1) if len(some) else []
         return pa.table({
             "part": pa.array([ids[part[0]] % shares for part in parts], pa.int32()),
-            "owners": pa.array([np.stack([ids[part], keys[part], sizes[part]]).astype("<i8").tobytes() for part in parts], pa.binary()),
+            "owners": pa.array([_packed_owners(ids[part], keys[part], sizes[part]) for part in parts], pa.binary()),
             "hashes": pa.array([take_spans(found, begins[part], sizes[part]).tobytes() for part in parts], pa.binary())})
 
     def by_document(table: pa.Table) -> pa.Table:
