@@ -8,17 +8,21 @@ are Parquet with a row per block: Spark commits them as one and reads them from
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from txnwatch.config import fresh_folder
-from txnwatch.llm.pieces import PieceCoder, encode_once
+from txnwatch.llm.pieces import encode_once, runs, take_spans
 from txnwatch.llm.tables import read_corpus, tokenizer_file
 from txnwatch.llm.token_count import load_tokenizer
 
@@ -57,42 +61,84 @@ def unpack(ranking: np.ndarray, control: bytes, data: bytes, count: int) -> np.n
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once."""
+    """Encodes texts with a tokenizer that drops white space and marks the ends of words.
 
-    # Python splits at these signs, which the tokenizer takes as text; and added tokens may
-    # hold or touch white space.  Texts with either are encoded in one go.
-    WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f")
+    Each distinct word is encoded once, many words to a call: their ids are told apart by the
+    end marks.  Every word has at least one mark, so where the marks of a call are as many as
+    its words, each word has one; otherwise its words are encoded one by one.
+    """
+
+    # Splitting at white space cuts at the first four signs, which the tokenizer takes as text;
+    # and added tokens may hold or touch white space.  Texts with either are encoded in one go:
+    # the last sign and a number stand for such a text among the words.
+    WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "\x00")
+    # The tokenizer's words within lower-case ASCII text that holds no white space.
+    ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    END_MARK = "</w>"
+    WORDS_PER_CALL = 64
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
+        # normalizing leaves lower-case ASCII words as they are, so they go straight to the merges
         self.merges = type(self.tokenizer)(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith(self.END_MARK)]] = True
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = (*self.WHOLE, *added)
-        self.encode = PieceCoder(self._cut, self._solve).encode
-
-    def _cut(self, text: str) -> list[str]:
-        return [text] if any(sign in text for sign in self.whole) else text.split()
-
-    def _solve(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        cut = []
-        for piece in pieces:
-            if piece.isascii():
-                piece = piece.lower()  # as the tokenizer does; no sign here has another form
-                word = piece.rstrip(".,;:!?")
-                if word != piece and word.isalpha():
-                    cut.append([word, piece[len(word):]])
-                    continue
-            cut.append([piece])
-        return encode_once(cut, self._encode)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per run of texts: the ids of all its texts in one array, and the number of each."""
+        for run in runs(texts):
+            self.uncut = [text for text in run if any(sign in text for sign in self.whole)]
+            if self.uncut:
+                number = count()
+                run = [f"\x00{next(number)}" if any(sign in text for sign in self.whole) else text for text in run]
+            cut = pc.utf8_split_whitespace(pa.array(run, pa.large_string()))
+            pieces = cut.flatten().dictionary_encode()
+            ids, lengths = encode_once([self._words(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False).tolist()], self._encode)
+            order = pieces.indices.to_numpy()
+            starts, of_piece = np.cumsum(lengths) - lengths, lengths[order]
+            totals = np.concatenate([[0], np.cumsum(of_piece)])[cut.offsets.to_numpy()]
+            yield take_spans(ids, starts[order], of_piece), np.diff(totals)
+
+    def _words(self, piece: str) -> list[str]:
+        if piece.isascii():
+            if piece[:1] in ("", "\x00"):
+                return [piece] if piece else []
+            piece = piece.lower()  # as the tokenizer does
+            return [piece] if piece.isalpha() else self.ASCII_WORDS.findall(piece)
+        word = piece.rstrip(".,;:!?")
+        # some letters end in a mark once normalized, which would go with the signs after it
+        letters = word != piece and normalize("NFC", word).lower().isalpha()
+        return [word, piece[len(word):]] if letters else [piece]
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Plain words go straight to the merges: normalizing leaves them as they are."""
-        found: list = [None] * len(words)
-        plain = [w.isascii() and w.isalpha() for w in words]
-        for tokenizer, kind in ((self.merges, True), (self.tokenizer, False)):
-            at = [k for k, p in enumerate(plain) if p is kind]
-            for k, encoding in zip(at, tokenizer.encode_batch_fast([words[k] for k in at], add_special_tokens=False)):
-                found[k] = encoding.ids
+        ascii_words, letters, others = [], [], []
+        for k, word in enumerate(words):
+            kind = letters if word.isalpha() else others
+            (ascii_words if word.isascii() and word.isprintable() else kind).append(k)
+        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for tokenizer, kind in ((self.merges, ascii_words), (self.tokenizer, letters)):
+            calls = [[words[k] for k in kind[i:i + self.WORDS_PER_CALL]] for i in range(0, len(kind), self.WORDS_PER_CALL)]
+            for call, encoding in zip(calls, tokenizer.encode_batch_fast([" ".join(c) for c in calls], add_special_tokens=False)):
+                found = np.array(encoding.ids, np.int32)
+                stops = np.flatnonzero(self.ends[found]) + 1
+                alone = len(stops) != len(call)
+                ids.append(found)
+                lengths.append(self._one_by_one(call)[1] if alone else np.diff(stops, prepend=0))
+        for part, into in zip(self._one_by_one([words[k] for k in others]), (ids, lengths)):
+            into.append(part)
+        # back into the order of the words
+        all_ids, all_lengths = np.concatenate(ids), np.concatenate(lengths)
+        place = np.argsort(np.array(ascii_words + letters + others, dtype=np.int64))
+        starts = np.cumsum(all_lengths) - all_lengths
+        return take_spans(all_ids, starts[place], all_lengths[place]), all_lengths[place]
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [self.uncut[int(word[1:])] if word[0] == "\x00" else word for word in words]
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
 
