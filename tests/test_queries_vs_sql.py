@@ -29,6 +29,8 @@ CASES = {
     "alerts_per_zip": (reports.alerts_per_zip, reports.ALERTS_PER_ZIP_SQL),
     "top_alert_accounts": (reports.top_alert_accounts, reports.TOP_ALERT_ACCOUNTS_SQL),
     "daily_rule_alert_counts": (reports.daily_rule_alert_counts, reports.DAILY_RULE_ALERT_COUNTS_SQL),
+    "alert_cases": (reports.alert_cases, reports.ALERT_CASES_SQL),
+    "missed_fraud_reasons": (labels.missed_fraud_reasons, labels.MISSED_FRAUD_REASONS_SQL),
     "zip_mismatch_accounts": (reports.zip_mismatch_accounts, reports.ZIP_MISMATCH_ACCOUNTS_SQL),
     "near_miss_pairs": (reports.near_miss_pairs, reports.NEAR_MISS_PAIRS_SQL),
     "small_large_gap_buckets": (reports.small_large_gap_buckets, reports.SMALL_LARGE_GAP_BUCKETS_SQL),

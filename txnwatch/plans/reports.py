@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +57,46 @@ def top_alert_accounts(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
                       "account_id", "alerts")
 
 
+CASE_LENGTH_US = US_PER_DAY
+
+
+def case_openings(alerts: DataFrame) -> DataFrame:
+    """Each alert (account_id, t, seq, amount) with the seq and time of the alert that opened its
+    case.  An account's next case opens with its first alert a day or more after the last opening.
+
+    Which alerts open cases depends on all earlier ones, so an account's alerts pass through one
+    task in order, batch by batch; only the open case is remembered between batches.
+    """
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        account, seq, opened = None, 0, 0
+        for batch in batches:
+            accounts, times, seqs = (batch[c].to_numpy() for c in ("account_id", "t", "seq"))
+            by, at = np.empty(len(batch), np.int64), np.empty(len(batch), np.int64)
+            ends = [*(np.flatnonzero(np.diff(accounts)) + 1).tolist(), len(batch)] if len(batch) else []
+            start = 0
+            for end in ends:
+                while start < end:
+                    if accounts[start] != account or times[start] >= opened + CASE_LENGTH_US:
+                        account, seq, opened = accounts[start], seqs[start], times[start]
+                    stop = start + int(np.searchsorted(times[start:end], opened + CASE_LENGTH_US))
+                    by[start:stop], at[start:stop] = seq, opened
+                    start = stop
+            yield batch.assign(opened_by=by, opened_t=at)
+
+    ordered = alerts.select("account_id", "t", "seq", "amount").repartition("account_id").sortWithinPartitions("account_id", "t", "seq")
+    return ordered.mapInPandas(assign, "account_id long, t long, seq long, amount double, opened_by long, opened_t long")
+
+
+def alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detailed alerts bundled into cases of at most a day per account, for analysts to open."""
+    alerts = detailed_alert_rows(read_table(spark, tables_dir, "detailed_txns"))
+    cases = case_openings(alerts).groupBy("opened_by", "account_id", "opened_t").agg(
+        F.max("t").alias("last_t"), F.count(F.lit(1)).alias("alerts"), F.sum("amount").alias("amount"))
+    return cases.select("opened_by", "account_id", F.timestamp_micros("opened_t").alias("opened_at"),
+                        F.timestamp_micros("last_t").alias("last_alert"), "alerts", "amount")
+
+
 def rules_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     return spark.createDataFrame(
         [(r.rule_id, r.name) for r in rules],
@@ -328,3 +372,13 @@ ZIP_CHANGES_PER_ACCOUNT_SQL = (
     "SELECT account_id, count(*) AS pairs, count(*) FILTER (WHERE zip_code <> prev_zip) AS changes, "
     "count(*) FILTER (WHERE zip_code <> prev_zip) / count(*) AS change_share "
     "FROM p WHERE zip_code IS NOT NULL AND prev_zip IS NOT NULL GROUP BY account_id")
+ALERT_CASES_SQL = f"""
+WITH RECURSIVE a AS ({DETAILED_ALERT_ROWS}),
+n AS (SELECT account_id, seq, (SELECT arg_min(b.seq, (b.t, b.seq)) FROM a b
+                               WHERE b.account_id = a.account_id AND b.t >= a.t + 86400000000) AS next_seq FROM a),
+o AS (SELECT seq, next_seq FROM n WHERE seq IN (SELECT arg_min(seq, (t, seq)) FROM a GROUP BY account_id)
+      UNION ALL SELECT n.seq, n.next_seq FROM o JOIN n ON n.seq = o.next_seq),
+c AS (SELECT *, count(*) FILTER (WHERE seq IN (SELECT seq FROM o))
+             OVER (PARTITION BY account_id ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS number FROM a)
+SELECT arg_min(seq, (t, seq)) AS opened_by, account_id, min(arrived_at) AS opened_at, max(arrived_at) AS last_alert,
+       count(*) AS alerts, sum(amount) AS amount FROM c GROUP BY account_id, number"""
