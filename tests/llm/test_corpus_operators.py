@@ -58,6 +58,18 @@ def test_token_files_hold_the_ids_in_document_order(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_words_encoded_together_equal_the_library():
+    # texts made up of signs that normalizing, cutting and added tokens treat differently
+    rng = np.random.default_rng(5)
+    signs = list("aB'sSlL.,;!?0 \n\x00\x1c\x85\u00e9\u0130\u0301\u03a3\u4e2d\u3002</w>") + ["<|endoftext|>"]
+    texts = ["", " ", "\u0130? \u0130", *("".join(rng.choice(signs, rng.integers(1, 15))) for _ in range(5000))]
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as source:
+        encoder = token_files.WordEncoder(source.read())
+    (ids, lengths), = encoder.encode(texts)
+    found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packed_ids_of_every_length_come_back():
     ids = np.concatenate([np.arange(70_000), np.zeros(11, np.int64)])
     ranking, control, data = token_files.pack(ids)
