@@ -62,8 +62,8 @@ class PieceCoder:
     """
 
     def __init__(self, cut: Callable[[str], list[str]], solve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 max_pieces: int = 300_000):
-        self.cut, self.solve, self.max_pieces = cut, solve, max_pieces
+                 max_pieces: int = 300_000, run_chars: int = RUN_CHARS):
+        self.cut, self.solve, self.max_pieces, self.run_chars = cut, solve, max_pieces, run_chars
         self._forget()
 
     def _forget(self) -> None:
@@ -72,7 +72,7 @@ class PieceCoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per run of texts: the ids of all its texts in one array, and the number of each."""
-        for run in runs(texts):
+        for run in runs(texts, self.run_chars):
             if len(self.numbers) > self.max_pieces:
                 self._forget()
             known, number = len(self.numbers), self.numbers.__getitem__
