@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from txnwatch.llm.tables import read_corpus, tokenizer_file
 # with at most one space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+RUN_CHARS = 4_000_000  # of texts encoded at once, which bounds a task's memory
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: per line a base64 token and its rank, which is also its id."""
@@ -78,11 +81,14 @@ class MergeReplay:
         rank_at = np.append(self.ranks_of(ids[:-1], ids[1:]), -1)  # of the pair that starts there
         mergeable = np.flatnonzero(rank_at >= 0).astype(np.int32)
         mergeable = mergeable[np.argsort(rank_at[mergeable], kind="stable")]
-        bounds = np.searchsorted(rank_at[mergeable], np.arange(self.size + 1)).tolist()
+        present, first = np.unique(rank_at[mergeable], return_index=True)
+        at_rank = dict(zip(present.tolist(), np.split(mergeable, first[1:])))
         later: dict[int, list[int]] = defaultdict(list)  # positions of the pairs that merges have made
-        out_of_order = []
-        for rank in range(self.size):
-            found, made = mergeable[bounds[rank]:bounds[rank + 1]], later.pop(rank, None)
+        out_of_order, waiting = [], list(at_rank)
+        heapify(waiting)
+        while waiting:
+            rank = heappop(waiting)
+            found, made = at_rank.pop(rank, mergeable[:0]), later.pop(rank, None)
             if made is not None:
                 found = np.unique(np.concatenate([found, np.array(made, dtype=found.dtype)]))
             elif not len(found):
@@ -106,6 +112,8 @@ class MergeReplay:
                 if again < rank:
                     out_of_order.append(at)
                 else:
+                    if again not in later:
+                        heappush(waiting, again)
                     later[again].append(at)
         return self._collected(ids[:-1], words, starts, out_of_order)
 
@@ -131,7 +139,7 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.words_of = regex.compile(pattern).findall
         self.replay = MergeReplay(ranks)
-        self.encode = PieceCoder(spaced_pieces, self._solve).encode
+        self.encode = PieceCoder(spaced_pieces, self._solve, run_chars=RUN_CHARS).encode
 
     def _solve(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # a piece of letters only is one word under any pattern that keeps letters together
@@ -139,6 +147,19 @@ class TextEncoder:
         return encode_once(cut, lambda words: self.replay.encode([w.encode() for w in words]))
 
 
+def _encoded(coder: TextEncoder, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a batch's texts in one array, and where each text's ids begin and end."""
+    coded = list(coder.encode(text.as_py() or "" for text in batch))
+    ids = np.concatenate([ids for ids, _ in coded] or [np.empty(0, np.int32)]).astype(np.int32)
+    return ids, np.cumsum(np.concatenate([[0], *(lengths for _, lengths in coded)])).astype(np.int32)
+
+
+def _decoded(ranks: dict[bytes, int]):
+    """A function (ids, bounds) -> the bytes of each stretch of ids."""
+    token_of = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda ids, bounds: (b"".join(map(token_of, ids[a:b].tolist())) for a, b in zip(bounds, bounds[1:]))
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     """A column function text -> array of token ids, without special tokens.
 
@@ -150,10 +171,8 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_P
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = TextEncoder(shared.value, pattern)
         for batch in batches:
-            coded = list(coder.encode(t or "" for t in batch.to_pylist()))
-            ids = np.concatenate([ids for ids, _ in coded] or [np.empty(0, np.int32)])
-            ends = np.cumsum(np.concatenate([[0], *(lengths for _, lengths in coded)]))
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32), mask=batch.is_null())
+            ids, bounds = _encoded(coder, batch)
+            yield pa.ListArray.from_arrays(bounds, ids, mask=batch.is_null())
 
     return encode
 
@@ -167,16 +186,30 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_of = {rank: token for token, rank in shared.value.items()}.__getitem__
+        decoded = _decoded(shared.value)
         for batch in batches:
-            ids = batch.values.to_numpy(zero_copy_only=False)
-            bounds = batch.offsets.to_numpy().tolist()
-            yield pa.array([b"".join(map(token_of, ids[a:b].tolist())) if valid else None
-                            for a, b, valid in zip(bounds, bounds[1:], batch.is_valid().to_pylist())], pa.binary())
+            texts = decoded(batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy())
+            yield pa.array([text if valid else None for text, valid in zip(texts, batch.is_valid().to_pylist())], pa.binary())
 
     return decode
 
 
+def round_trip(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    """A column function text -> struct(ids, decoded): encoding and decoding in one step, so that a
+    task needs one Python worker.  Null gives a null struct."""
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder, decoded = TextEncoder(shared.value, pattern), _decoded(shared.value)
+        for batch in batches:
+            ids, bounds = _encoded(coder, batch)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, ids), pa.array(decoded(ids, bounds), pa.binary())],
+                                             ["ids", "decoded"], mask=batch.is_null())
+
+    return code
+
+
 def encode_text(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with the token ids of its text column."""
     return df.withColumn(ids, encoder(df.sparkSession, ranks)(F.col(text)))
@@ -196,6 +229,6 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     count and digests of the ids and of the decoded bytes.  A null text counts as empty."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = decode_ids(encode_text(docs, ranks).select("doc_id", "ids"), ranks)
+    coded = docs.select("doc_id", round_trip(spark, ranks)("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
