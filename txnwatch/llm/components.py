@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from txnwatch.llm.tables import stored
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+def connected_components(links: DataFrame, a: str = "a", b: str = "b", stored=stored) -> DataFrame:
     """Every node that has a link, with the smallest node it can reach (component).
 
     Each round merges every node into its neighbour of lowest rank and keeps only the links
     between what remains, so the graph shrinks by a constant factor per round, long chains
     included.  Ranks are hashes: an order of the ids themselves could unfold chains one by one.
+    ``stored`` writes an intermediate table and reads it back.
     """
     def rank(node: str) -> Column:
         return F.struct(F.xxhash64(node), F.col(node))

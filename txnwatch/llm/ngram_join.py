@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.components import connected_components
 from txnwatch.llm.shingles import mix, shingle_sets
-from txnwatch.llm.tables import read_corpus, stored
+from txnwatch.llm.tables import WorkTables, read_corpus, stored
 
 SCAN_COST = 40  # entries read per inverted list, for each subset that could be listed instead
 CLASS_RATIO = 1.25
 LONG_LIST = 40  # nodes of an inverted list above which its pairs are not listed one by one
 BLOCK_NODES = 1_000
+SHARE_KEYS = 2_000_000  # join keys of the documents that travel as one row
+GROUP_KEYS = 4_000_000  # join keys compared by one task
 
 
 class SizeAwareKeys:
@@ -96,28 +98,94 @@ class SizeAwareKeys:
 
 
 def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, node (hash of the set) and the join keys.  Of equal sets in a
-    batch only the first carries keys."""
+    """Shares of documents, one per row: their ids, text_keys, sizes (of their sets) and nodes (hashes
+    of the sets), and the join keys of each different set with the place of its first document."""
+
+    def share(part: int, number: int, docs: dict, first: list, keys: list) -> pa.RecordBatch:
+        columns = {"doc_id": (docs["doc_id"], pa.int64()), "text_key": (docs["text_key"], pa.int64()), "n_shingles": (docs["n_shingles"], pa.int64()),
+                   "node": (docs["node"], pa.int64()), "first": (np.repeat(np.array(first, np.int32), [len(k) for k in keys]), pa.int32()),
+                   "keys": (np.concatenate([np.empty(0, np.int64), *keys]), pa.int64())}
+        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "share": pa.array([number], pa.int32()), **{
+            name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind)) for name, (values, kind) in columns.items()}})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = SizeAwareKeys(percent).of
+        keys_of, number, part = SizeAwareKeys(percent).of, 0, 0
+        fresh = lambda: ({name: [] for name in ("doc_id", "text_key", "n_shingles", "node")}, [], [], set(), 0)
+        docs, first, keys, seen, size = fresh()
         for batch in batches:
-            sizes, nodes, keys, seen = [], [], [], set()
-            for found in shingle_sets((t or "" for t in batch.column("text").to_pylist()), n):
+            part = batch.column("part")[0].as_py() if batch.num_rows else part
+            sets = shingle_sets((t.as_py() or "" for t in batch.column("text")), n)
+            for doc_id, text_key, found in zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(), sets):
                 node = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                sizes.append(len(found))
-                nodes.append(node)
-                keys.append(np.empty(0, np.int64) if node in seen else keys_of(found).view(np.int64))
-                seen.add(node)
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            listed = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *keys]))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
-                                              "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()), "keys": listed})
+                if node not in seen:
+                    seen.add(node)
+                    first.append(len(docs["node"]))
+                    keys.append(keys_of(found).view(np.int64))
+                    size += len(keys[-1])
+                for name, value in (("doc_id", doc_id), ("text_key", text_key), ("n_shingles", len(found)), ("node", node)):
+                    docs[name].append(value)
+                if size + len(docs["node"]) >= SHARE_KEYS:
+                    yield share(part, number, docs, first, keys)
+                    docs, first, keys, seen, size = fresh()
+                    number += 1
+        if docs["node"]:
+            yield share(part, number, docs, first, keys)
+
+    return docs.withColumn("part", F.spark_partition_id()).mapInArrow(
+        rows, "part int, share int, doc_id array<long>, text_key array<long>, n_shingles array<long>, node array<long>, first array<int>, keys array<long>")
+
+
+def _inverted_lists(shares: DataFrame) -> DataFrame:
+    """(key, node, size) for the keys that several sets have.
+
+    Most keys belong to one set only.  So the shares first exchange 32 bits of each key, dealt into
+    groups of bounded size by the bits before these, and list only the keys found more than once.
+    """
+    total = shares.agg(F.sum(F.size("keys"))).first()[0] or 0
+    bits = max(1, math.ceil(math.log2(total / GROUP_KEYS + 1)))
 
-    return docs.mapInArrow(rows, "doc_id long, text_key long, n_shingles long, node long, keys array<long>")
+    def codes(keys: np.ndarray) -> np.ndarray:
+        """The group and the 32 bits of each key."""
+        return keys.view(np.uint64) >> np.uint64(32 - bits)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found, count = np.unique(codes(batch.column("keys")[row].values.to_numpy()), return_counts=True)
+                found = np.repeat(found, np.minimum(count, 2))
+                group, start = np.unique(found >> np.uint64(32), return_index=True)
+                parts = np.split(found.astype(np.uint32), start[1:]) if len(group) else []
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([batch.column("part")[row].as_py()] * len(group), pa.int32()),
+                    "share": pa.array([batch.column("share")[row].as_py()] * len(group), pa.int32()),
+                    "group": pa.array(group.astype(np.int64)), "found": pa.array([p.tobytes() for p in parts], pa.binary())})
 
+    def compare(table: pa.Table) -> pa.Table:
+        sent = [np.frombuffer(found.as_py(), np.uint32) for found in table.column("found")]
+        values = np.sort(np.concatenate(sent))
+        repeated = np.unique(values[1:][values[1:] == values[:-1]])
+        answers = [np.intersect1d(own, repeated).tobytes() for own in sent]
+        return table.set_column(table.column_names.index("found"), "found", pa.array(answers, pa.binary()))
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                cell = lambda name: batch.column(name)[row].values.to_numpy()
+                known = [np.frombuffer(found, np.uint32).astype(np.uint64) | np.uint64(group << 32)
+                         for group, found in ((a["group"], a["found"]) for a in batch.column("answers")[row].as_py())]
+                keys = cell("keys")
+                shared = np.isin(codes(keys), np.concatenate(known))
+                place = cell("first")[shared]
+                yield pa.RecordBatch.from_pydict({"key": keys[shared], "node": cell("node")[place], "size": cell("n_shingles")[place]})
+
+    fields = "part int, share int, group long, found binary"
+    answers = shares.select("part", "share", "keys").mapInArrow(send, fields).groupBy("group").applyInArrow(compare, fields)
+    answers = answers.where(F.octet_length("found") > 0).groupBy("part", "share").agg(F.collect_list(F.struct("group", "found")).alias("answers"))
+    return (shares.select("part", "share", "node", "n_shingles", "first", "keys").join(answers, ["part", "share"])
+            .mapInArrow(listed, "key long, node long, size long"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, stored) -> DataFrame:
     """Those of the pairs (a, b) of nodes whose sets are similar."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,13 +200,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     return stored(pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"), "similar-sets")
 
 
-def _family_links(lists: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _family_links(lists: DataFrame, texts: DataFrame, n: int, percent: int, stored) -> DataFrame:
     """Links (a, b) between different groups among nodes that long lists connect.
 
     Lists that share nodes mostly hold the same versions of one text, so their nodes are compared
     as one family: in blocks of bounded size, every pair of blocks in a task of its own.
     """
-    families = connected_components(lists.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")))
+    families = connected_components(lists.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")), stored=stored)
     nodes = stored(families.join(lists.groupBy("node").agg(F.first("group").alias("group")), "node")
                    .select("node", "group", F.col("component").alias("family")), "families")
     blocks = nodes.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
@@ -181,11 +249,19 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     never name a group; repeated ids are rows like any other.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    sets = stored(_sets_with_keys(rows, n, percent), "shingle-sets")
-    listed = sets.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").alias("size"))
-    of_key = Window.partitionBy("key")
-    lists = stored(listed.withColumns({"low": F.min("node").over(of_key), "high": F.max("node").over(of_key)})
-                   .where("low != high").distinct(), "inverted-lists")
+    work = WorkTables(docs.sparkSession)
+    try:
+        return stored(_grouped(rows, n, percent, work.stored), "similar-documents")
+    finally:
+        work.remove()
+
+
+def _grouped(rows: DataFrame, n: int, percent: int, stored) -> DataFrame:
+    shares = stored(_sets_with_keys(rows, n, percent), "shingle-sets")
+    listed = stored(_inverted_lists(shares), "shared-keys")
+    ends = listed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    lists = stored(listed.distinct().join(ends, "key"), "inverted-lists")
+    sets = shares.select(F.explode(F.arrays_zip("doc_id", "text_key", "n_shingles", "node")).alias("d")).select("d.*")
 
     wanted = lists.select("node").distinct()
     sources = sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
@@ -195,9 +271,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     links = None
     for hub in ("low", "high"):
         pairs = lists.where(F.col("node") != F.col(hub)).select(*pair("node", hub)).distinct()
-        found = _verified(pairs if links is None else pairs.join(links, ["a", "b"], "left_anti"), texts, n, percent)
+        found = _verified(pairs if links is None else pairs.join(links, ["a", "b"], "left_anti"), texts, n, percent, stored)
         links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "groups")
+        groups = stored(connected_components(links, stored=stored), "groups")
         lists = (lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"))
         # lists whose nodes are all in one group have nothing left to find
         split = lists.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.mode("group").alias("main")).where("g != h")
@@ -212,15 +288,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     two = short.select("key", F.col("node").alias("y"), F.col("group").alias("gy"), F.col("size").alias("sy"), "main")
     near = (F.col("sx") * 100 >= F.col("sy") * percent) & (F.col("sy") * 100 >= F.col("sx") * percent)
     rest = one.join(two, "key").where((F.col("gx") != F.col("gy")) & near & ((F.col("gy") == F.col("main")) | (F.col("x") < F.col("y"))))
-    found = _verified(rest.select(*pair("x", "y")).distinct(), texts, n, percent)
-    found = found.union(_family_links(lists.where("long"), texts, n, percent))
+    found = _verified(rest.select(*pair("x", "y")).distinct(), texts, n, percent, stored)
+    found = found.union(_family_links(lists.where("long"), texts, n, percent, stored))
     if not found.isEmpty():
-        groups = stored(connected_components(links.union(found)), "groups")
+        groups = stored(connected_components(links.union(found), stored=stored), "groups")
 
+    # sets without a shingle are in no group and join nothing; their own ids spread them
+    filled = F.col("n_shingles") > 0
     placed = sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    first = placed.groupBy("group").agg(F.min("doc_id").alias("first"))
-    component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return placed.join(first, "group").select("doc_id", "n_shingles", component.alias("component_id"))
+    first = placed.where(filled).groupBy(F.col("group").alias("of_group")).agg(F.min("doc_id").alias("first"))
+    own = F.when(filled, F.col("group")).otherwise(F.xxhash64("doc_id"))
+    return (placed.withColumn("own", own).join(first, F.col("own") == F.col("of_group"), "left")
+            .select("doc_id", "n_shingles", F.when(filled, F.col("first")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

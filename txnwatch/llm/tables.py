@@ -37,3 +37,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class WorkTables:
+    """Intermediate tables of one operator, removed together once their last reader has written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        path = fresh_folder(self.spark, label)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        while self.paths:
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
