@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from txnwatch.llm.token_count import load_tokenizer
 
 RUN_CHARS = 2_000_000
 MAX_WORDS = 500_000
+PIECES_PER_CALL = 2_000
+PARTED = "\ue000"  # a sign that normalizing leaves alone
 
 
 class _Shares:
@@ -130,7 +133,7 @@ class AutomatonCodec:
         self.walker = WordWalker(automaton, model["vocab"], self._signs)
         added = self.tokenizer.get_added_tokens_decoder()
         self.added = {token.content: number for number, token in added.items()}
-        self.any_added = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
+        self.any_added = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
         self.labels = {number: token for token, number in model["vocab"].items()} | {n: t for t, n in self.added.items()}
         self.known: dict[str, list[int]] = {}
         # Texts are cut at plain white space only; what else counts as white space is left to the tokenizer.
@@ -143,26 +146,42 @@ class AutomatonCodec:
         body = word[:-len(self.end)]
         return [*body[:-1], body[-1] + self.end]
 
-    def _words(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text)):
-            found = self.known.get(word)
-            if found is None:
-                found = self.known[word] = self.walker.walk([*word[:-1], word[-1] + self.end])
-            ids += found
-        return ids
+    def _cut(self, texts: list[str]) -> list[list[str]]:
+        """The words of texts without plain white space, many texts to a call of the tokenizer."""
+        joined = PARTED.join(texts)
+        if len(texts) > 1 and joined.count(PARTED) >= len(texts):  # a text has the sign itself
+            return [words for text in texts for words in self._cut([text])]
+        normal = self.tokenizer.normalizer.normalize_str(joined)
+        normal = normal.split(PARTED) if len(texts) > 1 else [normal]
+        starts = [0, *accumulate(len(text) + 1 for text in normal)]
+        words: list[list[str]] = [[] for _ in texts]
+        number = 0
+        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(normal)):
+            while start >= starts[number + 1]:
+                number += 1
+            words[number].append(word)
+        return words
 
     def _solve(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        ids, lengths = [], []
-        for piece in pieces:
-            before, start = len(ids), 0
-            for found in self.any_added.finditer(piece):
-                ids += [*self._words(piece[start:found.start()]), self.added[found[0]]]
-                start = found.end()
-            ids += self._words(piece[start:])
-            lengths.append(len(ids) - before)
+        ids, lengths, known = [], [], self.known
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            # added tokens part a piece into texts of their own
+            parted = [self.any_added.split(piece) for piece in pieces[first:first + PIECES_PER_CALL]]
+            words = iter(self._cut([text for texts in parted for text in texts[::2]]))
+            for texts in parted:
+                before = len(ids)
+                for k, text in enumerate(texts):
+                    if k % 2:
+                        ids.append(self.added[text])
+                        continue
+                    for word in next(words):
+                        found = known.get(word)
+                        if found is None:
+                            found = known[word] = self.walker.walk([*word[:-1], word[-1] + self.end])
+                        ids += found
+                lengths.append(len(ids) - before)
         return np.array(ids, np.int32), np.array(lengths, np.int64)
 
     def decode(self, ids: list[int]) -> str:
