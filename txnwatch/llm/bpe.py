@@ -26,7 +26,9 @@ from txnwatch.llm.tables import read_corpus, tokenizer_file
 # with at most one space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-RUN_CHARS = 4_000_000  # of texts encoded at once, which bounds a task's memory
+# Texts encoded at once and pieces remembered, which bound a worker's memory.
+RUN_CHARS = 2_000_000
+MAX_PIECES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -139,7 +141,7 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.words_of = regex.compile(pattern).findall
         self.replay = MergeReplay(ranks)
-        self.encode = PieceCoder(spaced_pieces, self._solve, run_chars=RUN_CHARS).encode
+        self.encode = PieceCoder(spaced_pieces, self._solve, max_pieces=MAX_PIECES, run_chars=RUN_CHARS).encode
 
     def _solve(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # a piece of letters only is one word under any pattern that keeps letters together
