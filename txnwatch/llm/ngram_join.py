@@ -97,26 +97,42 @@ class SizeAwareKeys:
         return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """A bit per slot: whether an odd number of elements falls into it.  Sets differ in at least as
+    many elements as their sketches in bits."""
+    slots = max(64, 1 << (2 * len(elements)).bit_length())
+    odd = np.bincount((elements & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ; the longer one is folded to the other's length."""
+    width = min(len(a), len(b))
+    one, two = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, width), axis=0) for x in (a, b))
+    return int(np.bitwise_count(one ^ two).sum())
+
+
 def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Shares of documents, one per row: their ids, text_keys, sizes (of their sets) and nodes (hashes
-    of the sets), and the join keys of each different set with the place of its first document."""
+    of the sets); of each different set, at the place of its first document, a sketch and the join keys."""
 
     def share(part: int, number: int, docs: dict, first: list, keys: list) -> pa.RecordBatch:
         columns = {"doc_id": (docs["doc_id"], pa.int64()), "text_key": (docs["text_key"], pa.int64()), "n_shingles": (docs["n_shingles"], pa.int64()),
-                   "node": (docs["node"], pa.int64()), "first": (np.repeat(np.array(first, np.int32), [len(k) for k in keys]), pa.int32()),
+                   "node": (docs["node"], pa.int64()), "sketch": (docs["sketch"], pa.binary()), "first": (np.repeat(np.array(first, np.int32), [len(k) for k in keys]), pa.int32()),
                    "keys": (np.concatenate([np.empty(0, np.int64), *keys]), pa.int64())}
         return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "share": pa.array([number], pa.int32()), **{
             name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind)) for name, (values, kind) in columns.items()}})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of, number, part = SizeAwareKeys(percent).of, 0, 0
-        fresh = lambda: ({name: [] for name in ("doc_id", "text_key", "n_shingles", "node")}, [], [], set(), 0)
+        fresh = lambda: ({name: [] for name in ("doc_id", "text_key", "n_shingles", "node", "sketch")}, [], [], set(), 0)
         docs, first, keys, seen, size = fresh()
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
             sets = shingle_sets((t.as_py() or "" for t in batch.column("text")), n)
             for doc_id, text_key, found in zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(), sets):
                 node = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+                docs["sketch"].append(None if node in seen else sketch(found))
                 if node not in seen:
                     seen.add(node)
                     first.append(len(docs["node"]))
@@ -132,7 +148,7 @@ def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield share(part, number, docs, first, keys)
 
     return docs.withColumn("part", F.spark_partition_id()).mapInArrow(
-        rows, "part int, share int, doc_id array<long>, text_key array<long>, n_shingles array<long>, node array<long>, first array<int>, keys array<long>")
+        rows, "part int, share int, doc_id array<long>, text_key array<long>, n_shingles array<long>, node array<long>, sketch array<binary>, first array<int>, keys array<long>")
 
 
 def _inverted_lists(shares: DataFrame) -> DataFrame:
@@ -186,7 +202,18 @@ def _inverted_lists(shares: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, stored) -> DataFrame:
-    """Those of the pairs (a, b) of nodes whose sets are similar."""
+    """Those of the pairs (a, b) of nodes whose sets are similar.
+
+    Most pairs share a passage only.  Their sketches tell this of nearly all of them, so that few
+    texts have to travel.
+    """
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist(), total)
+            keep = pa.array([(100 + percent) * sketch_distance(a, b) <= (100 - percent) * both for a, b, both in sketches], pa.bool_())
+            yield batch.select(["a", "b"]).filter(keep)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,9 +222,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, stored)
             keep = pa.array([100 * both >= percent * (total - both) for both, total in common], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
-    of_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    of_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"), "similar-sets")
+    def side(name: str, *columns: str) -> DataFrame:
+        return texts.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    near = pairs.join(side("b", "size", "sketch"), "b").join(side("a", "size", "sketch"), "a")
+    near = stored(near.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(likely, "a long, b long"), "likely-pairs")
+    of_a, of_b = (side(name, "text").join(near.select(name).distinct(), name, "left_semi") for name in ("a", "b"))
+    return stored(near.join(of_b, "b").join(of_a, "a").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"), "similar-sets")
 
 
 def _family_links(lists: DataFrame, texts: DataFrame, n: int, percent: int, stored) -> DataFrame:
@@ -257,15 +288,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
 
 
 def _grouped(rows: DataFrame, n: int, percent: int, stored) -> DataFrame:
-    shares = stored(_sets_with_keys(rows, n, percent), "shingle-sets")
-    listed = stored(_inverted_lists(shares), "shared-keys")
+    keyed = WorkTables(rows.sparkSession)
+    try:
+        shares = keyed.stored(_sets_with_keys(rows, n, percent), "shingle-sets")
+        listed = stored(_inverted_lists(shares), "shared-keys")
+        sets = stored(shares.select(F.explode(F.arrays_zip("doc_id", "text_key", "n_shingles", "node", "sketch")).alias("d")).select("d.*"), "sets")
+    finally:
+        keyed.remove()
     ends = listed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     lists = stored(listed.distinct().join(ends, "key"), "inverted-lists")
-    sets = shares.select(F.explode(F.arrays_zip("doc_id", "text_key", "n_shingles", "node")).alias("d")).select("d.*")
 
     wanted = lists.select("node").distinct()
-    sources = sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    texts = stored(rows.join(sources, "text_key").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
+    sources = (sets.join(wanted, "node").groupBy("node")
+               .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"), F.first("sketch", ignorenulls=True).alias("sketch")))
+    texts = stored(rows.join(sources, "text_key").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text", "size", "sketch"))), "candidate-texts")
 
     pair = lambda one, two: (F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
     links = None
