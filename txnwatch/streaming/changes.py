@@ -19,7 +19,7 @@ from txnwatch.functions.calendar import US_PER_DAY
 from txnwatch.operators.changes import CHANGES, ROWS, alert_changes, event_rows, standing
 from txnwatch.rules import Rule
 from txnwatch.sources.tables import DETAILED_TXNS
-from txnwatch.streaming.batches import _commits, _path, committed
+from txnwatch.streaming.batches import _path, commit, commits, committed
 from txnwatch.streaming.jobs import read_stream, run_available, start_live
 
 KEPT = "account_id long, t long, seq long, amount double, zip_code string, arrived_us long"
@@ -39,12 +39,12 @@ class ChangeDetector:
         except AnalysisException:  # no micro-batch has written yet
             return None
         near = sorted({day + k for day in days for k in (-1, 0, 1)})
-        return rows.where(F.col("day").isin(near)).join(_commits(spark, self.state_root), ["batch", "attempt"], "left_semi").select(*ROWS)
+        return rows.where(F.col("day").isin(near)).join(commits(spark, self.state_root), ["batch", "attempt"], "left_semi").select(*ROWS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self.done is None:
-            self.done = _commits(spark, self.state_root).agg(F.max("batch")).first()[0]
+            self.done = commits(spark, self.state_root).agg(F.max("batch")).first()[0]
         if self.done is not None and batch_id <= self.done:
             return
         attempt = time.time_ns() // 1000
@@ -56,8 +56,7 @@ class ChangeDetector:
             rows.repartition("day").sortWithinPartitions("account_id").write.partitionBy("day").parquet(_path(f"{self.state_root}/rows", batch_id, attempt))
         finally:
             rows.unpersist()
-        commit = spark.createDataFrame([(None, attempt)], "reached long, written long").coalesce(1)
-        commit.write.parquet(_path(f"{self.state_root}/commits", batch_id, attempt))
+        commit(spark, self.state_root, batch_id, attempt, None, attempt)
         self.done = batch_id
 
 
