@@ -183,7 +183,7 @@ def test_quality_on_held_out_documents(spark):
 def test_messages_follow_what_they_quote(spark):
     # made-up chat turns
     rows = [(1, 0, "user", "How do I sort?"), (1, 1, "assistant", "Use ORDER BY."), (1, 2, "user", "> how do i  sort?\nAnd in reverse?"),
-            (1, 3, None, "> > How do I sort?\n> And in reverse?\nAdd DESC."), (1, 4, "user", "> never said\nWhat?"), (2, 0, "user", None)]
+            (1, 3, None, "> > How do I sort?\n> And in reverse?\nAdd DESC."), (1, 4, "user", "> never said\nWhat?"), (1, 5, "user", "> Add DESC.\n>\n>>> print(1)\ncat > file\n> redirects"), (2, 0, "user", None)]
     found = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert [(r.conv_id, r.turn, r.reply_to, r.text) for r in found.orderBy("conv_id", "follows", "turn").collect()] == [
-        (1, 0, None, "How do I sort?"), (1, 2, 0, "And in reverse?"), (1, 1, None, "Use ORDER BY."), (1, 3, 2, "Add DESC."), (1, 4, None, "What?"), (2, 0, None, "")]
+        (1, 0, None, "How do I sort?"), (1, 2, 0, "And in reverse?"), (1, 1, None, "Use ORDER BY."), (1, 3, 2, "Add DESC."), (1, 5, 3, ">>> print(1)\ncat > file\n> redirects"), (1, 4, None, "> never said\nWhat?"), (2, 0, None, "")]
