@@ -87,6 +87,31 @@ def test_exact_copies(docs):
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11]
 
 
+def test_columns_with_the_operators_own_names_survive(spark, docs):
+    taken = ["kept", "quality", "bins", "of_host", "host", "path_share", "keep_id", "group_size", "of_size", "of_full", "full", "cut", "weight",
+             "repeats", "mix_tokens", "mix_pass", "mix_position", "tokens", "key", "turn", "lang"]
+    rows = docs.select("*", *(F.lit(name).alias(name) for name in taken))
+    labels = spark.createDataFrame([(3, 1), (11, 0), (4, None)], "doc_id long, quality int")
+    for result, added in ((quality.classify_quality(rows, labels), 2), (exact_dedup.mark_exact_duplicates(rows), 3),
+                          (exact_dedup.drop_exact_duplicates(rows), 0), (mixing.mix_sources(rows, max_repeats=2.0), 4)):
+        own = [c for c in rows.columns if c in result.columns]
+        assert set(rows.columns) - set(own) <= {"text"} and len(set(result.columns)) == len(own) + added
+        found = result.collect()
+        assert found and all(row[name] == name for row in found for name in taken)
+    marks = exact_dedup.mark_exact_duplicates(rows).where("doc_id = 7").first()
+    assert (marks["_keep_id"], marks["_group_size"], marks["_kept"]) == (10, 2, False)
+
+
+def test_sites_that_differ_more_get_weaker_priors(spark):
+    def strengths(shares):
+        rows = [(f"h{h}", "p", float(k < share * 200)) for h, share in enumerate(shares) for k in range(200)]
+        scored = spark.createDataFrame(rows, "host string, path string, chance double")
+        return {r.host: r.host_share for r in quality.site_posteriors(scored, 0.5).collect()}
+    unlike, alike = strengths([0.1, 0.5, 0.9]), strengths([0.49, 0.5, 0.51])
+    assert abs(unlike["h0"] - 0.1) < 0.02 and abs(unlike["h2"] - 0.9) < 0.02
+    assert abs(alike["h0"] - 0.5) < 0.001
+
+
 def brute_groups(texts, n, percent):
     sets = []
     for text in texts:

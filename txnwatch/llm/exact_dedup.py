@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm.tables import read_corpus, stored, unused
+from txnwatch.llm.tables import beside, read_corpus, stored, unused
 
 PREFIX_CHARS = 64
 
@@ -32,30 +32,32 @@ def mark_exact_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_
     texts (keep_id, the largest), the group's size (group_size) and whether it is that row (kept).
 
     A null text equals an empty one.  Rows that repeat an id with its text are marked alike.  A
-    null id never stays in place of another.
+    null id never stays in place of another.  The three results come last; one whose name ``df``
+    already uses gets a leading underscore.
     """
     keyed, size, prefix = _keyed(df, text)
     suspect, full = unused(keyed, "suspect", "full")
-    suspects = _suspects(keyed, size, prefix).withColumn(suspect, F.lit(True))
-    matched = keyed.join(suspects, (F.col(size) == F.col("of_size")) & (F.col(prefix) == F.col("of_prefix")), "left")
-    rows = stored(matched.withColumn(full, F.when(F.col(suspect), F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
-                  .drop(text, suspect, size, prefix, "of_size", "of_prefix"), "exact-dedup")
+    suspects, of = beside(keyed, _suspects(keyed, size, prefix))
+    matched = keyed.join(suspects.withColumn(suspect, F.lit(True)), (F.col(size) == of["of_size"]) & (F.col(prefix) == of["of_prefix"]), "left")
+    others = [c for c in df.columns if c != text]
+    rows = stored(matched.select(*others, F.when(F.col(suspect), F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias(full)), "exact-dedup")
     groups = (rows.where(F.col(full).isNotNull()).groupBy(F.col(full).alias("of_full"))
               .agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
     # texts without a full hash join by their own ids, which match nothing but spread the rows
     key = F.coalesce(F.col(full), F.concat(F.lit("#"), F.col(doc_id)))
-    marked = rows.join(groups, key == F.col("of_full"), "left").drop(full, "of_full")
-    return marked.withColumns({
-        "keep_id": F.coalesce("keep_id", doc_id), "group_size": F.coalesce("group_size", F.lit(1)),
-    }).withColumn("kept", F.col(doc_id).eqNullSafe(F.col("keep_id")))
+    groups, of = beside(rows, groups)
+    keep_id, group_size, kept = unused(df.select(others), "keep_id", "group_size", "kept")
+    stays = F.coalesce(of["keep_id"], F.col(doc_id))
+    return rows.join(groups, key == of["of_full"], "left").select(
+        *others, stays.alias(keep_id), F.coalesce(of["group_size"], F.lit(1)).alias(group_size), F.col(doc_id).eqNullSafe(stays).alias(kept))
 
 
 def drop_exact_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``df`` with one row of each group of equal texts: the one with the largest id, and any one
     of those that share it."""
     keyed, size, prefix = _keyed(df, text)
-    suspects = stored(_suspects(keyed, size, prefix), "equal-prefixes")
-    same = (F.col(size) == F.col("of_size")) & (F.col(prefix) == F.col("of_prefix"))
+    suspects, of = beside(keyed, stored(_suspects(keyed, size, prefix), "equal-prefixes"))
+    same = (F.col(size) == of["of_size"]) & (F.col(prefix) == of["of_prefix"])
     alone = keyed.join(suspects, same, "left_anti").select(df.columns)
     repeated = keyed.join(suspects, same, "left_semi")
     full = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)

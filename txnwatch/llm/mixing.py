@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.llm.tables import read_corpus, stored, unused
+from txnwatch.llm.tables import beside, read_corpus, stored, unused
 
 SECTIONS = 32  # exponents tried per pass over the shares; four passes give six digits
 CUT_BLOCKS = 1024
@@ -90,28 +90,29 @@ def plan_mix(docs: DataFrame, source: str, tokens: str, key: str, target_entropy
 
 def mix_sources(df: DataFrame, source: str = "source", text: str = "text", doc_id: str = "doc_id", block_tokens: int = 1_000_000,
                 **targets) -> DataFrame:
-    """Rows of ``df`` as often as the mix asks for, with mix_pass (from 0), mix_position in [0, 1)
-    and mix_block.  Sorting by position gives the mix; each block has about ``block_tokens``.
+    """Rows of ``df`` as often as the mix asks for, with mix_tokens, mix_pass (from 0), mix_block and
+    mix_position in [0, 1).  Sorting by position gives the mix; each block has about ``block_tokens``.
+    These come last; one whose name ``df`` already uses gets a leading underscore.
 
     Tokens are words here.  A null source is a source of its own.  A source without any token
     gets no weight and its rows appear once.  Rows equal in id and text share their fate.
     """
-    tokens, key = unused(df, "tokens", "key")
+    results = unused(df, "mix_tokens", "mix_pass", "mix_block", "mix_position")
+    tokens, key, turn = unused(df, "tokens", "key", "turn")
     keyed = df.withColumns({tokens: F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")),
                             key: F.xxhash64(F.col(doc_id).cast("string"), F.lit("|"), F.col(text))})
     narrow = stored(keyed.select(F.col(source).alias("source"), F.col(tokens).alias("tokens"), F.col(key).alias("key")), "mix-rows")
     plan = plan_mix(narrow, "source", "tokens", "key", **targets)
-    planned = keyed.join(plan, F.col(source).eqNullSafe(F.col("of_source")), "left")
-    extra = (_unit(F.col(key), F.lit("last")) <= F.col("cut")).cast("int")
-    copies = F.coalesce(F.col("full") + extra, F.lit(1))
+    plan, of = beside(keyed.withColumn(turn, F.lit(0)), plan)
+    planned = keyed.join(plan, F.col(source).eqNullSafe(of["of_source"]), "left")
+    extra = (_unit(F.col(key), F.lit("last")) <= of["cut"]).cast("int")
+    copies = F.coalesce(of["full"] + extra, F.lit(1))
     passes = F.when(copies > 0, F.sequence(F.lit(0), copies - 1)).otherwise(F.array().cast("array<int>"))
-    order = F.when(F.col("mix_pass") == F.col("full"), _unit(F.col(key), F.lit("last"))).otherwise(_unit(F.col(key), F.col("mix_pass")))
-    position = F.least((F.col("mix_pass") + order) / F.greatest("repeats", F.lit(1e-9)), F.lit(1 - 1e-12))
-    blocks = F.ceil(F.col("mix_tokens") / block_tokens)
-    return (planned.withColumn("mix_pass", F.explode(passes))
-            .withColumn("mix_position", F.coalesce(position, order, _unit(F.col(key))))
-            .withColumn("mix_block", F.coalesce(F.floor(F.col("mix_position") * blocks), F.lit(0)))
-            .select(*df.columns, F.col(tokens).alias("mix_tokens"), "mix_pass", "mix_block", "mix_position"))
+    order = F.when(F.col(turn) == of["full"], _unit(F.col(key), F.lit("last"))).otherwise(_unit(F.col(key), F.col(turn)))
+    position = F.coalesce(F.least((F.col(turn) + order) / F.greatest(of["repeats"], F.lit(1e-9)), F.lit(1 - 1e-12)), order, _unit(F.col(key)))
+    block = F.coalesce(F.floor(position * F.ceil(of["mix_tokens"] / block_tokens)), F.lit(0))
+    return planned.withColumn(turn, F.explode(passes)).select(
+        *df.columns, *(column.alias(name) for column, name in zip((F.col(tokens), F.col(turn), block, position), results)))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str, max_repeats: float = 2.0) -> DataFrame:

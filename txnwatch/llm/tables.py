@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnwatch.config import fresh_folder
 
@@ -30,6 +31,12 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
+def beside(df: DataFrame, other: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``other`` under column names that ``df`` lacks, ready to be joined, and its columns by their old names."""
+    names = unused(df, *other.columns)
+    return other.toDF(*names), {old: F.col(new) for old, new in zip(other.columns, names)}
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back: later steps neither recompute
     it nor depend on the executors that made it."""
