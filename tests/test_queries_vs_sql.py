@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import compare
 from tests.conftest import data_dir
-from txnwatch.plans import feed, history, incremental, jobs, labels, quality, reports, scans
+from txnwatch.plans import feed, history, incremental, jobs, labels, patterns, quality, reports, scans
 
 CASES = {
     "scan_detailed_txns": (scans.scan_detailed_txns, scans.SCAN_DETAILED_SQL),
@@ -58,6 +58,7 @@ CASES = {
     "confirmed_alerts": (labels.confirmed_alerts, labels.CONFIRMED_ALERTS_SQL),
     "rule_precision_recall": (labels.rule_precision_recall, labels.RULE_PRECISION_RECALL_SQL),
     "rule_threshold_sweep": (labels.rule_threshold_sweep, labels.RULE_THRESHOLD_SWEEP_SQL),
+    "multi_step_patterns": (patterns.multi_step_patterns, patterns.MULTI_STEP_PATTERNS_SQL),
     "threshold_tuning": (labels.threshold_tuning, labels.THRESHOLD_TUNING_SQL),
     "report_delay_summary": (labels.report_delay_summary, labels.REPORT_DELAY_SUMMARY_SQL),
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from txnwatch.config import ROWS_PER_CHUNK_KEY
 from txnwatch.operators.detect import detect
-from txnwatch.operators.sequence import split_plan
+from txnwatch.operators.sequence import PART, split_plan, with_chunks
 from txnwatch.plans.quality import running_max_before
 from txnwatch.rules import BASIC, DETAILED
 from txnwatch.sources.tables import read_table, usable
@@ -34,6 +34,16 @@ def test_chunked_equals_unchunked(spark, folder):
     assert len(whole) > 0
 
 
+def test_a_burst_is_cut_by_rows(spark):
+    # most of account 1 falls into one hour of a year
+    second = F.when(F.col("id") % 10 == 0, F.col("id") * 3000).otherwise(F.col("id") % 3600)
+    rows = spark.range(10_000).select(F.when(F.col("id") % 50 == 7, 2).otherwise(1).cast("long").alias("account_id"), (second * 1_000_000).alias("t"))
+    plan = split_plan(rows, "account_id", "t", 500, 0)
+    sizes = {(r.account_id, r[PART]): r["count"] for r in with_chunks(rows, plan, "account_id", "t").groupBy("account_id", PART).count().collect()}
+    assert [account for account, _ in plan] == [1] and len(sizes) == 21
+    assert max(sizes.values()) < 600
+
+
 def test_running_max_matches_a_single_window(spark):
     txns = read_table(spark, data_dir("sf0.01"), "detailed_txns").where(F.col("ts").isNotNull())
     rows = txns.select("seq", F.unix_micros("arrived_at").alias("a"), F.unix_micros("ts").alias("e"))

@@ -4,26 +4,26 @@ Every rule here looks at an account's rows in (clock, seq) order and compares a
 its immediate predecessor.  In Spark that is ``lag`` over a window partitioned by account.
 A window partition is processed by one task, so one busy account (say a third of all rows)
 would land in a single task.  To keep the work spread out, accounts with more than
-``rows_per_chunk`` rows are split into time chunks of equal width:
+``rows_per_chunk`` rows are split into time chunks of about so many rows, however unevenly
+they are spread over time:
 
 * rows are partitioned by (account, chunk) instead of account alone;
 * the last row of every chunk is copied into the next non-empty chunk as a *halo* row,
   so the first row of a chunk still finds its true predecessor;
 * for look-back columns (latest marked row at least ``lag_us`` earlier), marked rows from
   the last ``2 * lag_us`` before a chunk starts are copied into it as well, and chunks are
-  at least that wide, so every look-back stays inside one partition.
+  at least that long, so every look-back stays inside one partition.
 
 Halo rows are dropped after the window.  The split only changes where rows are processed,
 never the result; light accounts keep a single partition and pay nothing extra.
 
 Which accounts to split is decided from per-account counts, an aggregate that is combined
-map-side.  Only accounts above the threshold come back to the driver; their number is at
-most total_rows / rows_per_chunk.
+map-side, and where to cut them from a quantile sketch of their times.  Only accounts above
+the threshold and their borders come back to the driver, at most total_rows / rows_per_chunk.
 """
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -40,6 +40,7 @@ from txnwatch.config import (
 
 PART = "__part"
 HALO = "__halo"
+BORDERS = "__borders"
 
 
 @dataclass(frozen=True)
@@ -52,45 +53,62 @@ class Lookback:
     lag_us: int
 
 
-# Busy-account counts of recently seen inputs (by plan hash).  They only steer where rows are
+# Chunk borders of recently seen inputs (by plan hash).  They only steer where rows are
 # processed, so a stale entry can never change a result.
-_stats_cache: dict[tuple, list[tuple[int, int, int, int]]] = {}
-_stats_lock = threading.Lock()
-_STATS_CACHE_SIZE = 256
+_borders_cache: dict[tuple, list[tuple[int, list[int]]]] = {}
+_borders_lock = threading.Lock()
+_BORDERS_CACHE_SIZE = 256
 
 
-def _busy_accounts(probe: DataFrame, key: str, t: str, rows_per_chunk: int) -> list[tuple[int, int, int, int]]:
-    """(key, rows, first t, last t) of the accounts with more than ``rows_per_chunk`` rows."""
+def _row_borders(probe: DataFrame, key: str, t: str, rows_per_chunk: int) -> list[tuple[int, list[int]]]:
+    """For each account with more than ``rows_per_chunk`` rows, the times that cut it into chunks
+    of about so many rows."""
     cache_key = (probe.semanticHash(), key, t, rows_per_chunk)
-    with _stats_lock:
-        if cache_key in _stats_cache:
-            return _stats_cache[cache_key]
-    heavy = (
-        probe.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
-        .where(F.col("n") > rows_per_chunk)
-        .collect()
-    )
-    stats = [(r[key], r["n"], r["lo"], r["hi"]) for r in heavy]
-    with _stats_lock:
-        if len(_stats_cache) >= _STATS_CACHE_SIZE:
-            _stats_cache.pop(next(iter(_stats_cache)))
-        _stats_cache[cache_key] = stats
-    return stats
-
-
-def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int) -> list[tuple[int, int, int]]:
-    """(key, base, width) for each account to split into chunks of ``width`` microseconds."""
+    with _borders_lock:
+        if cache_key in _borders_cache:
+            return _borders_cache[cache_key]
+    counts = probe.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_chunk).cast("int").alias("__chunks")).where("__chunks > 1").collect()
+    borders = []
+    if counts:
+        most = max(r["__chunks"] for r in counts)
+        schema = T.StructType([probe.schema[key], T.StructField("__chunks", T.IntegerType())])
+        busy = probe.join(F.broadcast(probe.sparkSession.createDataFrame([tuple(r) for r in counts], schema)), key)
+        # One sketch per account, combined map-side; smaller accounts take every few of its quantiles.
+        quantiles = F.percentile_approx(t, [k / most for k in range(1, most)], max(10_000, 20 * most))
+        own = F.transform(F.sequence(F.lit(1), F.col("__chunks") - 1),
+                          lambda i: F.get("__quantiles", F.floor(i * F.lit(float(most)) / F.col("__chunks")).cast("int") - 1))
+        found = busy.groupBy(key, "__chunks").agg(quantiles.alias("__quantiles")).select(key, own.alias("__borders"))
+        borders = [(r[key], r["__borders"]) for r in found.collect()]
+    with _borders_lock:
+        if len(_borders_cache) >= _BORDERS_CACHE_SIZE:
+            _borders_cache.pop(next(iter(_borders_cache)))
+        _borders_cache[cache_key] = borders
+    return borders
+
+
+def split_plan(rows: DataFrame, key: str, t: str, rows_per_chunk: int, min_width: int) -> list[tuple[int, list[int]]]:
+    """(key, borders) for each account to split; chunks between borders last at least ``min_width``."""
     plan = []
-    for account, n, lo, hi in _busy_accounts(rows.select(key, t), key, t, rows_per_chunk):
-        chunks = math.ceil(n / rows_per_chunk)
-        span = hi - lo + 1
-        width = max(min_width, math.ceil(span / chunks), 1)
-        if width < span:
-            plan.append((account, lo, width))
+    for account, borders in _row_borders(rows.select(key, t), key, t, rows_per_chunk):
+        kept = []
+        for border in sorted(set(borders)):
+            if not kept or border - kept[-1] >= min_width:
+                kept.append(border)
+        plan.append((account, kept))
     return plan
 
 
+def with_chunks(rows: DataFrame, plan: list[tuple[int, list[int]]], key: str, t: str) -> DataFrame:
+    """``rows`` with the number of their chunk (PART) and their account's borders (null if it is not split)."""
+    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField(BORDERS, T.ArrayType(T.LongType()))])
+    borders = F.broadcast(rows.sparkSession.createDataFrame(plan, schema))  # at most total rows / rows per chunk entries
+    # Binary search for the number of borders at or before t.
+    longest = max(len(cuts) for _, cuts in plan)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(longest.bit_length()))])
+    chunk = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(BORDERS, at + step - 1) <= F.col(t), at + step).otherwise(at))
+    return rows.join(borders, key, "left").withColumn(PART, chunk)
+
+
 def pair_with_previous(
     rows: DataFrame,
     carry: Sequence[str] = (),
@@ -128,20 +146,10 @@ def pair_with_previous(
         staged = rows.select(*cols, *marks)
         parts = [key]
     else:
-        plan_df = spark.createDataFrame(
-            plan, T.StructType([
-                T.StructField(key, T.LongType()),
-                T.StructField("__base", T.LongType()),
-                T.StructField("__width", T.LongType()),
-            ]))
-        chunked = (
-            rows.join(F.broadcast(plan_df), key, "left")
-            .withColumn(PART, F.when(F.col("__width").isNull(), F.lit(0)).otherwise(
-                F.floor((F.col(t) - F.col("__base")) / F.col("__width"))).cast("long"))
-        )
+        chunked = with_chunks(rows, plan, key, t)
         own = chunked.select(*cols, *marks, PART, F.lit(False).alias(HALO))
         others = [c for c in cols if c != key] + mark_names
-        split_rows = chunked.where(F.col("__width").isNotNull()).select(*cols, *marks, PART, "__base", "__width")
+        split_rows = chunked.where(F.col(BORDERS).isNotNull()).select(*cols, *marks, PART, BORDERS)
 
         # The last row of each chunk, handed to the next non-empty chunk of its account.
         last = (
@@ -155,7 +163,7 @@ def pair_with_previous(
         if lookbacks:
             # Marked rows near the end of a chunk, for look-backs that reach across the border.
             any_mark = F.greatest(*[F.col(m) for m in mark_names]) if len(mark_names) > 1 else F.col(mark_names[0])
-            next_start = F.col("__base") + (F.col(PART) + 1) * F.col("__width")
+            next_start = F.get(BORDERS, F.col(PART))  # null in the last chunk
             halos.append(
                 split_rows.where(any_mark & (F.col(t) >= next_start - F.lit(2 * max_lag)))
                 .select(key, *others, (F.col(PART) + 1).alias(PART), F.lit(True).alias(HALO)))
