@@ -33,7 +33,7 @@ SCAN_COST = 40  # entries read per inverted list, for each subset that could be
 CLASS_RATIO = 1.25
 LONG_LIST = 40  # nodes of an inverted list above which its pairs are not listed one by one
 BLOCK_NODES = 1_000
-SHARE_KEYS = 500_000  # join keys of the documents that travel as one row
+SHARE_KEYS = 250_000  # join keys of the documents that travel as one row
 GROUP_KEYS = 2_000_000  # join keys compared by one task
 
 

@@ -8,6 +8,8 @@ import numpy as np
 
 from txnwatch.llm.pieces import runs
 
+RUN_CHARS = 250_000  # hashed at once; each takes about 30 bytes of memory
+
 _RNG = np.random.default_rng(20)
 # A random value per byte; capital letters A-Z count as small ones.
 _BYTE = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -38,11 +40,13 @@ def shingle_sets(texts: Iterable[str], n: int) -> Iterator[np.ndarray]:
     its whole sequence; one without words has none.  Different shingles of two texts share a hash
     with a chance of about 1 in 10**19.
     """
-    for run in runs(texts, 2_000_000):
+    for run in runs(texts, RUN_CHARS):
         raw = [text.encode("utf-8", "surrogatepass") for text in run]
         data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
         # A word's hash is a difference of running sums of byte values times powers of a base.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers(BASE, len(data)), dtype=np.uint64)])
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.multiply(_BYTE[data], powers(BASE, len(data)), out=sums[1:])
+        np.cumsum(sums, out=sums)
         edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[data]]).astype(np.int8)))
         starts, ends = edges[::2], edges[1::2]
         words = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
