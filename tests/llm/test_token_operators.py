@@ -108,6 +108,14 @@ def test_alignment_equals_comparing_all_token_pairs(docs):
     assert alignment.align_tokens(docs.limit(0), definition("byte_bpe_50k.json"), model).count() == 0
 
 
+def test_repeated_links_are_held_once():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as source:
+        aligner = alignment.Aligner(alignment.byte_level_side(definition("byte_bpe_50k.json")), alignment.piece_side(source.read()), digest=True)
+    found = aligner.align(["the house " * 500, "", "the house"])
+    assert found["n_links"][0] >= 1000 and len(found["pair"]) < 20
+    assert sum(found["times"]) == sum(found["n_links"]) and sum(found["sizes"]) == len(found["pair"])
+
+
 def test_a_small_automaton_accepts_only_what_merging_gives():
     merges = [("a", "a"), ("a", "b"), ("aa", "b"), ("b", "ab")]
     built = automaton.Automaton("ab", merges)
