@@ -3,7 +3,7 @@ quarantine, with the first reason that applies."""
 
 from pyspark.sql import functions as F
 
-from txnwatch.sources.feed import parse_messages
+from txnwatch.sources.feed import parse_messages, valid_messages
 from txnwatch.sources.tables import TXN_FEED
 
 # Messages made up for the test, covering each way a value can be wrong.
@@ -45,3 +45,10 @@ def test_text_behind_the_object_is_malformed(spark):
     feed = spark.createDataFrame(rows, "partition int, offset long, key string, value string, received_at timestamp")
     reasons = [r.reason for r in parse_messages(feed).orderBy("offset").collect()]
     assert reasons == [None, *["malformed"] * 5, None]
+
+
+def test_filtering_parses_each_value_once(spark):
+    feed = spark.range(3).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("k").alias("key"),
+                                 F.col("id").cast("string").alias("value"), F.current_timestamp().alias("received_at"))
+    plan = valid_messages(parse_messages(feed))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.lower().count("parsejson") <= 3, plan

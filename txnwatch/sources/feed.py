@@ -62,7 +62,9 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     alone = (F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}"))).isNotNull())
     doc = F.when(alone, F.try_parse_json(F.col("value")))
-    staged = feed.withColumn("__doc", doc)
+    # As a generated row the parsed value is computed once; a plain column would be parsed again for
+    # each of its uses in a filter on the reason.
+    staged = feed.select("*", F.explode_outer(F.array(doc)).alias("__doc"))
     d = F.col("__doc")
     acct, ts, amount, zipc = (_field(d, n) for n in ("accountId", "timestamp", "amount", "zipCode"))
     is_object = _json_type(d).startswith("OBJECT<")
