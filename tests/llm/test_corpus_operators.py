@@ -4,13 +4,14 @@ texts, repeated rows, ties, empty tables and columns whose names the operators u
 import itertools
 import os
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txnwatch.llm import bpe, components, embedding_dedup, exact_dedup, mixing, ngram_join, quality, quotes, repeated_text, suffixes, token_count, token_files
-from txnwatch.llm.tables import tokenizer_file
+from txnwatch.llm.tables import stored, tokenizer_file
 
 DOCS = "doc_id long, text string, source string"
 LONG = "a fairly long passage that several documents repeat word for word, again and again"
@@ -212,3 +213,19 @@ def test_messages_follow_what_they_quote(spark):
     found = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert [(r.conv_id, r.turn, r.reply_to, r.text) for r in found.orderBy("conv_id", "follows", "turn").collect()] == [
         (1, 0, None, "How do I sort?"), (1, 2, 0, "And in reverse?"), (1, 1, None, "Use ORDER BY."), (1, 3, 2, "Add DESC."), (1, 5, 3, ">>> print(1)\ncat > file\n> redirects"), (1, 4, None, "> never said\nWhat?"), (2, 0, None, "")]
+
+
+def test_stored_tables_leave_no_shuffle_files_of_earlier_ones(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("shuffle_")
+    store = lambda: stored(spark.range(1000).repartition(3).groupBy((F.col("id") % 7).alias("k")).count(), "test-shuffles")
+    spark._jvm.System.gc()
+    time.sleep(2)
+    before = files()
+    store()
+    one = files()  # those of the last table may stay until the next
+    for _ in range(4):
+        store()
+    until = time.time() + 20
+    while files() > max(before, one) and time.time() < until:
+        time.sleep(0.2)
+    assert files() <= max(before, one)

@@ -154,50 +154,57 @@ def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
 def _inverted_lists(shares: DataFrame) -> DataFrame:
     """(key, node, size) for the keys that several sets have.
 
-    Most keys belong to one set only.  So the shares first exchange 32 bits of each key, dealt into
-    groups of bounded size by the bits before these, and list only the keys found more than once.
+    Most keys belong to one set only.  So each share deals 40 bits of its keys into groups of bounded
+    size by the bits before these, each with the place of its set in the share, and gets back those
+    found more than once.  The keys themselves never travel; where two agree by chance in the bits
+    compared, their sets are one more pair to verify.
     """
     total = shares.agg(F.sum(F.size("keys"))).first()[0] or 0
     bits = max(1, math.ceil(math.log2(total / GROUP_KEYS + 1)))
 
-    def codes(keys: np.ndarray) -> np.ndarray:
-        """The group and the 32 bits of each key."""
-        return keys.view(np.uint64) >> np.uint64(32 - bits)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                found, count = np.unique(codes(batch.column("keys")[row].values.to_numpy()), return_counts=True)
-                found = np.repeat(found, np.minimum(count, 2))
-                group, start = np.unique(found >> np.uint64(32), return_index=True)
-                parts = np.split(found.astype(np.uint32), start[1:]) if len(group) else []
+                keys = batch.column("keys")[row].values.to_numpy().view(np.uint64) >> np.uint64(24 - bits)
+                order = np.argsort(keys)
+                keys = keys[order]
+                group, start = np.unique(keys >> np.uint64(40), return_index=True)
+                codes = (keys >> np.uint64(8)).astype(np.uint32)
+                # a share has far fewer than 2**24 sets, which leaves a byte for the last 8 bits
+                places = batch.column("first")[row].values.to_numpy()[order].astype(np.uint32) | keys.astype(np.uint32) << np.uint32(24)
+                cut = lambda values: pa.array([p.tobytes() for p in np.split(values, start[1:])] if len(group) else [], pa.binary())
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([batch.column("part")[row].as_py()] * len(group), pa.int32()),
                     "share": pa.array([batch.column("share")[row].as_py()] * len(group), pa.int32()),
-                    "group": pa.array(group.astype(np.int64)), "found": pa.array([p.tobytes() for p in parts], pa.binary())})
+                    "group": pa.array(group.astype(np.int64)), "codes": cut(codes), "places": cut(places)})
+
+    def values(codes: bytes, places: bytes) -> np.ndarray:
+        """The 40 bits of each key."""
+        return np.frombuffer(codes, np.uint32).astype(np.uint64) << np.uint64(8) | np.frombuffer(places, np.uint32) >> np.uint32(24)
 
     def compare(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(found.as_py(), np.uint32) for found in table.column("found")]
-        values = np.sort(np.concatenate(sent))
-        repeated = np.unique(values[1:][values[1:] == values[:-1]])
-        answers = [np.intersect1d(own, repeated).tobytes() for own in sent]
-        return table.set_column(table.column_names.index("found"), "found", pa.array(answers, pa.binary()))
+        sent = list(zip(table.column("codes").to_pylist(), table.column("places").to_pylist()))
+        found = np.sort(np.concatenate([values(*pair) for pair in sent]))
+        repeated = np.unique(found[1:][found[1:] == found[:-1]])
+        kept = [np.isin(values(*pair), repeated) for pair in sent]
+        for k, name in enumerate(("codes", "places")):
+            answers = [np.frombuffer(pair[k], np.uint32)[keep].tobytes() for pair, keep in zip(sent, kept)]
+            table = table.set_column(table.column_names.index(name), name, pa.array(answers, pa.binary()))
+        return table
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                cell = lambda name: batch.column(name)[row].values.to_numpy()
-                known = [np.frombuffer(found, np.uint32).astype(np.uint64) | np.uint64(group << 32)
-                         for group, found in ((a["group"], a["found"]) for a in batch.column("answers")[row].as_py())]
-                keys = cell("keys")
-                shared = np.isin(codes(keys), np.concatenate(known))
-                place = cell("first")[shared]
-                yield pa.RecordBatch.from_pydict({"key": keys[shared], "node": cell("node")[place], "size": cell("n_shingles")[place]})
-
-    fields = "part int, share int, group long, found binary"
-    answers = shares.select("part", "share", "keys").mapInArrow(send, fields).groupBy("group").applyInArrow(compare, fields)
-    answers = answers.where(F.octet_length("found") > 0).groupBy("part", "share").agg(F.collect_list(F.struct("group", "found")).alias("answers"))
-    return (shares.select("part", "share", "node", "n_shingles", "first", "keys").join(answers, ["part", "share"])
+                node, size = (batch.column(name)[row].values.to_numpy() for name in ("node", "n_shingles"))
+                for answer in batch.column("answers")[row].as_py():
+                    keys = values(answer["codes"], answer["places"]) | np.uint64(answer["group"] << 40)
+                    place = np.frombuffer(answer["places"], np.uint32) & np.uint32(0xFFFFFF)
+                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "node": node[place], "size": size[place]})
+
+    fields = "part int, share int, group long, codes binary, places binary"
+    answers = shares.select("part", "share", "first", "keys").mapInArrow(send, fields).groupBy("group").applyInArrow(compare, fields)
+    answers = answers.where(F.octet_length("codes") > 0).groupBy("part", "share").agg(F.collect_list(F.struct("group", "codes", "places")).alias("answers"))
+    return (shares.select("part", "share", "node", "n_shingles").join(answers, ["part", "share"])
             .mapInArrow(listed, "key long, node long, size long"))
 
 
