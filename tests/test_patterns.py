@@ -63,6 +63,13 @@ def test_a_run_through_many_chunks_is_one_match(spark):
     assert [tuple(r) for r in found] == [("probing", 0, 300, 1, 301)]
 
 
+def test_rows_are_exchanged_and_sorted_once_for_all_patterns(spark, capsys):
+    find_patterns(txns(spark, [(1, 0, 5, None)]), PATTERNS).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [account_id") == 2  # all rows by time, and the few ends of matches
+
+
 def test_malformed_patterns_are_refused():
     for wrong in (lambda: Step("=", 5.0), lambda: Step("<", float("nan")), lambda: Step("<", "5"), lambda: Pattern("", (Step("<", 5.0),)),
                   lambda: Pattern("none", ()), lambda: Pattern("text", ("< 5",)), lambda: find_patterns(None, ()), lambda: find_patterns(None, (PROBING, PROBING))):

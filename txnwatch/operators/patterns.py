@@ -5,7 +5,8 @@ rows in turn.  It matches a run of adjacent rows, each arriving soon enough afte
 
 Every row gets, for each step, the earliest start of a run that has come as far as that step there.
 A step takes these starts from the step before it, one row earlier, and a repeating step also hands
-them on while its rows last, so each step costs a window or two over the same partitioning.
+them on while its rows last.  All steps of all patterns use windows of one order, so the rows are
+exchanged and sorted once, however many patterns there are.
 
 Accounts that are split into chunks (see operators.sequence) need more, since a run may cross
 chunks.  There each row also keeps the set of steps at which a run from before the chunk would have
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_ROWS_PER_CHUNK, ROWS_PER_CHUNK_KEY, int_setting
@@ -85,74 +86,97 @@ def find_patterns(txns: DataFrame, patterns: Sequence[Pattern] = (PROBING, DRAIN
     rows = rows.select("account_id", "t", "seq", "amount", "prev_amount", soon.alias("soon"))
     if plan:
         rows = with_chunks(rows, plan, "account_id", "t")
-    found = [_matches(rows, pattern, bool(plan)) for pattern in patterns]
-    result = found[0]
-    for other in found[1:]:
-        result = result.unionByName(other)
-    return result
+    return _matches(rows, patterns, bool(plan))
 
 
-def _matches(rows: DataFrame, pattern: Pattern, split: bool) -> DataFrame:
-    met = lambda amount: F.greatest(F.lit(False), *[step.met_by(amount) for step in pattern.steps])
-    # Rows that meet no step end every run.
-    rows = rows.withColumn("linked", F.col("soon") & met("prev_amount")).where(met("amount"))
+def _matches(rows: DataFrame, patterns: Sequence[Pattern], split: bool) -> DataFrame:
+    def met(pattern: Pattern, amount: str) -> Column:
+        return F.greatest(F.lit(False), *[step.met_by(amount) for step in pattern.steps])
+
+    # Rows that meet no step of a pattern end its runs.
+    rows = rows.where(F.greatest(F.lit(False), *[met(pattern, "amount") for pattern in patterns]))
     parts = ["account_id", PART] if split else ["account_id"]
     order = Window.partitionBy(*parts).orderBy("t", "seq")
     rows = rows.withColumn("at", F.row_number().over(order).cast("long"))
-    entered = (F.col("at") == 1) & (F.col(PART) > 0) if split else F.lit(False)  # a run may come from the chunk before
+    entered = (F.col("at") == 1) & (F.col(PART) > 0)  # a run may come from the chunk before
+    for p, pattern in enumerate(patterns):
+        rows = _with_starts(rows, pattern, f"_{p}", order, entered if split else None)
+    if split:
+        rows = rows.join(_entering(rows, [len(pattern.steps) for pattern in patterns]), ["account_id", PART], "left")
+
+    at, ends = F.col("at"), []
+    if split:
+        at = at + F.coalesce("offset", F.lit(0))
+    for p, pattern in enumerate(patterns):
+        last = len(pattern.steps) - 1
+        start = F.col(f"start{last}_{p}")
+        if split:
+            before = [F.when((F.col(f"past{last}_{p}").bitwiseAND(F.lit(1 << j)) != 0) & (F.col(f"from{j}_{p}") > 0),
+                             F.struct(F.col(f"from{j}_{p}").alias("at"), F.col(f"from_seq{j}_{p}").alias("seq"))) for j in range(last + 1)]
+            own = F.when(start.isNotNull(), F.struct((start["at"] + F.coalesce("offset", F.lit(0))).alias("at"), start["seq"].alias("seq")))
+            start = F.array_min(F.array(own, *before))
+        ends.append(F.struct(F.lit(pattern.name).alias("pattern"), start.alias("start")))
+    ends = (rows.select("account_id", F.struct(at.alias("at"), "seq").alias("end"), F.inline(F.filter(F.array(*ends), lambda e: e["start"].isNotNull()))))
+    # Starts never go back from one end to the next, so the longest match of each start is in no other.
+    return ends.groupBy("account_id", "pattern", "start").agg(F.max("end").alias("end")).select(
+        "pattern", F.col("start.seq").alias("first_seq"), F.col("end.seq").alias("last_seq"), "account_id",
+        (F.col("end.at") - F.col("start.at") + 1).alias("rows"))
 
+
+def _with_starts(rows: DataFrame, pattern: Pattern, suffix: str, order: WindowSpec, entered: Column | None) -> DataFrame:
+    """``rows`` with start<j> and, where runs may have ``entered`` a chunk, past<j> for each step j."""
+    linked = F.col("soon") & F.greatest(F.lit(False), *[step.met_by("prev_amount") for step in pattern.steps])
     for j, step in enumerate(pattern.steps):
         here = step.met_by("amount")
         start = F.when(here, F.struct("at", "seq"))
         past = F.lit(0).cast("long")
         if j:
-            on = here & F.col("linked")
-            start = F.when(on, F.lag(f"start{j - 1}").over(order))
-            past = F.when(on, F.when(entered, F.lit(1 << (j - 1))).otherwise(F.lag(f"past{j - 1}", 1, 0).over(order))).otherwise(0).cast("long")
+            on = here & linked
+            start = F.when(on, F.lag(f"start{j - 1}{suffix}").over(order))
+            if entered is not None:
+                past = F.when(on, F.when(entered, F.lit(1 << (j - 1))).otherwise(F.lag(f"past{j - 1}{suffix}", 1, 0).over(order))).otherwise(0).cast("long")
         if step.many:
-            stays = here & F.col("linked") & step.met_by("prev_amount")
-            past = past.bitwiseOR(F.when(entered & stays, F.lit(1 << j)).otherwise(0).cast("long"))
-            rows = rows.withColumns({"start": start, "past": past, "stretch": F.sum(F.when(stays, 0).otherwise(1)).over(order)})
-            stretch = Window.partitionBy(*parts, "stretch").orderBy("t", "seq")
-            start, past = F.min("start").over(stretch), F.bit_or("past").over(stretch)
-        rows = rows.withColumns({f"start{j}": start, f"past{j}": past})
-
-    last = len(pattern.steps) - 1
-    start, at = F.col(f"start{last}"), F.col("at")
-    if split:
-        rows = rows.join(_entering(rows, last + 1), ["account_id", PART], "left")
-        offset = F.coalesce("offset", F.lit(0))
-        before = [F.when((F.col(f"past{last}").bitwiseAND(F.lit(1 << j)) != 0) & (F.col(f"from{j}") > 0),
-                         F.struct(F.col(f"from{j}").alias("at"), F.col(f"from_seq{j}").alias("seq"))) for j in range(last + 1)]
-        own = F.when(start.isNotNull(), F.struct((start["at"] + offset).alias("at"), start["seq"].alias("seq")))
-        start, at = F.array_min(F.array(own, *before)), at + offset
-    ends = rows.select("account_id", start.alias("start"), F.struct(at.alias("at"), "seq").alias("end")).where("start IS NOT NULL")
-    # Starts never go back from one end to the next, so the longest match of each start is in no other.
-    return ends.groupBy("account_id", "start").agg(F.max("end").alias("end")).select(
-        F.lit(pattern.name).alias("pattern"), F.col("start.seq").alias("first_seq"), F.col("end.seq").alias("last_seq"), "account_id",
-        (F.col("end.at") - F.col("start.at") + 1).alias("rows"))
-
-
-def _entering(rows: DataFrame, steps: int) -> DataFrame:
-    """Per chunk of a split account the rows before it (offset) and, per step, the earliest start of a
-    run that stands there as the chunk begins (from, 0 if there is none, and from_seq)."""
+            stays = here & linked & step.met_by("prev_amount")
+            if entered is not None:
+                past = past.bitwiseOR(F.when(entered & stays, F.lit(1 << j)).otherwise(0).cast("long"))
+            rows = rows.withColumns({"start": start, "stretch": F.sum(F.when(stays, 0).otherwise(1)).over(order)} | ({} if entered is None else {"past": past}))
+            # The earliest start of a row's stretch so far: among all rows so far, those of the latest stretch come first.
+            first = F.max(F.when(F.col("start").isNotNull(), F.struct("stretch", (-F.col("start.at")).alias("back"), F.col("start.seq").alias("seq")))).over(order)
+            rows = rows.withColumn("first", first)
+            start = F.when(F.col("first.stretch") == F.col("stretch"), F.struct((-F.col("first.back")).alias("at"), F.col("first.seq").alias("seq")))
+            if entered is not None:
+                past = F.lit(0).cast("long")
+                for k in range(j + 1):
+                    seen = F.max(F.when(F.col("past").bitwiseAND(F.lit(1 << k)) != 0, F.col("stretch"))).over(order)
+                    past = past.bitwiseOR(F.when(seen == F.col("stretch"), F.lit(1 << k)).otherwise(0).cast("long"))
+        rows = rows.withColumns({f"start{j}{suffix}": start} | ({} if entered is None else {f"past{j}{suffix}": past}))
+    return rows.drop("start", "stretch", "past", "first")
+
+
+def _entering(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per chunk of a split account the rows before it (offset) and, per pattern and step, the earliest start
+    of a run that stands there as the chunk begins (from, 0 if there is none, and from_seq).
+
+    ``sizes`` are the patterns' numbers of steps."""
+    steps = [(j, p) for p, size in enumerate(sizes) for j in range(size)]
     ends = rows.where(F.col(BORDERS).isNotNull()).groupBy("account_id", PART).agg(F.max("at").alias("n"), *[
-        F.max_by(value, "at").alias(name) for j in range(steps) for name, value in (
-            (f"own{j}", F.coalesce(F.col(f"start{j}.at"), F.lit(0))), (f"seq{j}", F.coalesce(F.col(f"start{j}.seq"), F.lit(0))), (f"past{j}", F.col(f"past{j}")))])
+        F.max_by(value, "at").alias(name) for j, p in steps for name, value in (
+            (f"own{j}_{p}", F.coalesce(F.col(f"start{j}_{p}.at"), F.lit(0))), (f"seq{j}_{p}", F.coalesce(F.col(f"start{j}_{p}.seq"), F.lit(0))),
+            (f"past{j}_{p}", F.col(f"past{j}_{p}")))])
 
     def carry(chunks: pd.DataFrame) -> pd.DataFrame:
-        offset, standing, out = 0, [(0, 0)] * steps, []
+        offset, standing, out = 0, dict.fromkeys(steps, (0, 0)), []
         for chunk in chunks.sort_values(PART).to_dict("records"):
-            out.append((chunk["account_id"], chunk[PART], offset, *(value for start in standing for value in start)))
-            reached = []
-            for j in range(steps):
-                runs = [standing[k] for k in range(steps) if chunk[f"past{j}"] >> k & 1 and standing[k][0]]
-                if chunk[f"own{j}"]:
-                    runs.append((chunk[f"own{j}"] + offset, chunk[f"seq{j}"]))
-                reached.append(min(runs, default=(0, 0)))
+            out.append((chunk["account_id"], chunk[PART], offset, *(value for step in steps for value in standing[step])))
+            reached = {}
+            for j, p in steps:
+                runs = [standing[k, p] for k in range(sizes[p]) if chunk[f"past{j}_{p}"] >> k & 1 and standing[k, p][0]]
+                if chunk[f"own{j}_{p}"]:
+                    runs.append((chunk[f"own{j}_{p}"] + offset, chunk[f"seq{j}_{p}"]))
+                reached[j, p] = min(runs, default=(0, 0))
             standing, offset = reached, offset + chunk["n"]
         return pd.DataFrame(out, columns=names)
 
-    names = ["account_id", PART, "offset", *(name for j in range(steps) for name in (f"from{j}", f"from_seq{j}"))]
+    names = ["account_id", PART, "offset", *(name for j, p in steps for name in (f"from{j}_{p}", f"from_seq{j}_{p}"))]
     types = ", ".join(f"`{name}` {'int' if name == PART else 'long'}" for name in names)
     return ends.groupBy("account_id").applyInPandas(carry, types)
