@@ -1,109 +1,82 @@
 """Scoring a transaction stream with a fixed model.
 
-Each account's last row is kept as state so a row's features (small predecessor, gap,
-same zip) see its true predecessor even when that came in an earlier micro-batch.  State is
-grouped into buckets of accounts (``txnwatch.stream.stateBuckets``) so one pandas call
-handles many accounts.  The pandas step only builds features; the score itself is a JVM
-expression.
+Each account's last row is kept in a state table, so a row's features (small predecessor, gap,
+same zip) see its true predecessor even when that came in an earlier micro-batch.  A micro-batch
+is paired and scored like a table, after the rows kept before it, so neither an account nor a
+micro-batch has to fit one task.  Scores and state count once the micro-batch is committed: a stop
+at any point loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from txnwatch.config import int_setting
-from txnwatch.plans.labels import score_expression
-from txnwatch.rules import DETAILED
-from txnwatch.streaming.detector import BUCKETS_KEY
+from txnwatch.config import DEFAULT_ROWS_PER_CHUNK, ROWS_PER_CHUNK_KEY, int_setting
+from txnwatch.operators.sequence import pair_with_previous
+from txnwatch.plans.labels import feature_columns, score_expression
+from txnwatch.sources.tables import DETAILED_TXNS, usable
+from txnwatch.streaming.batches import _path, _remove, commit, commits, committed
+from txnwatch.streaming.jobs import read_stream, run_available, start_live
 
-FEATURES_OUT = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("account_id", T.LongType()),
-    T.StructField("log_amount", T.DoubleType()),
-    T.StructField("prev_small", T.DoubleType()),
-    T.StructField("within_minute", T.DoubleType()),
-    T.StructField("same_zip", T.DoubleType()),
-])
-STATE = T.StructType([
-    T.StructField("account_id", T.ArrayType(T.LongType())),
-    T.StructField("t", T.ArrayType(T.LongType())),
-    T.StructField("seq", T.ArrayType(T.LongType())),
-    T.StructField("amount", T.ArrayType(T.DoubleType())),
-    T.StructField("zip_code", T.ArrayType(T.StringType())),
-])
+LAST_ROWS = "account_id long, t long, seq long, amount double, zip_code string"
+SCORES = "seq long, account_id long, score double"
 
 
-def _features(small_limit: float, timeout_us: int):
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [c for c in chunks if len(c)]
-        if not frames:
-            return
-        rows = (pd.concat(frames, ignore_index=True)
-                .sort_values(["account_id", "t", "seq"], kind="mergesort").drop_duplicates("seq"))
-        if state.exists:
-            a, t_, s_, am, z = state.get
-            last = pd.DataFrame({"account_id": np.asarray(list(a), np.int64), "t": np.asarray(list(t_), np.int64),
-                                 "seq": np.asarray(list(s_), np.int64),
-                                 "amount": np.asarray([np.nan if v is None else v for v in am], float),
-                                 "zip_code": np.asarray(list(z), object)}).set_index("account_id")
-        else:
-            last = pd.DataFrame({"t": [], "seq": [], "amount": [], "zip_code": []},
-                                index=pd.Index([], dtype=np.int64, name="account_id"))
-        acct = rows["account_id"].to_numpy(np.int64)
-        pos = last.index.get_indexer(acct)
-        rows = rows[~((pos >= 0) & (rows["seq"].to_numpy() == last["seq"].to_numpy()[np.maximum(pos, 0)]
-                                    if len(last) else np.zeros(len(rows), bool)))]
-        if not len(rows):
+class BatchScorer:
+    """The ``foreachBatch`` function: writes the scores of each micro-batch under ``scores_root``.
+    Every account's last row stays in state: a row's predecessor may be arbitrarily old."""
+
+    def __init__(self, coefficients: dict[str, float], state_root: str, scores_root: str):
+        self.coefficients, self.state_root, self.scores_root = coefficients, state_root, scores_root
+        # The last committed micro-batch and its state folder.
+        self._last: tuple[int, str | None] | None = None
+        self._replaced: str | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self._last is None:
+            last = commits(spark, self.state_root).orderBy(F.desc("batch")).first()
+            self._last = (-1, None) if last is None else (last["batch"], _path(f"{self.state_root}/rows", last["batch"], last["attempt"]))
+        done, state = self._last
+        if batch_id <= done:
             return
-        acct = rows["account_id"].to_numpy(np.int64)
-        t = rows["t"].to_numpy(np.int64)
-        amount = rows["amount"].to_numpy(float)
-        zips = rows["zip_code"].to_numpy(object)
-        first = np.ones(len(rows), bool)
-        first[1:] = acct[1:] != acct[:-1]
-        prev_t, prev_amount, prev_zip = np.roll(t, 1), np.roll(amount, 1), np.roll(zips, 1)
-        has_prev = ~first
-        pos = last.index.get_indexer(acct)
-        hit = first & (pos >= 0)
-        if hit.any():
-            prev_t[hit] = last["t"].to_numpy(np.int64)[pos[hit]]
-            prev_amount[hit] = last["amount"].to_numpy(float)[pos[hit]]
-            prev_zip[hit] = last["zip_code"].to_numpy(object)[pos[hit]]
-        has_prev = has_prev | hit
-        with np.errstate(invalid="ignore"):
-            prev_small = has_prev & (prev_amount < small_limit) & ~np.isnan(prev_amount)
-        within = has_prev & (t - prev_t < timeout_us)
-        zip_ok = (has_prev & pd.Series(zips, dtype=object).notna().to_numpy()
-                  & pd.Series(prev_zip, dtype=object).notna().to_numpy() & (zips == prev_zip))
-        tail = rows.groupby("account_id", sort=False).tail(1).set_index("account_id")
-        merged = pd.concat([last[~last.index.isin(tail.index)], tail[["t", "seq", "amount", "zip_code"]]])
-        state.update((merged.index.astype(np.int64).tolist(), merged["t"].astype(np.int64).tolist(),
-                      merged["seq"].astype(np.int64).tolist(), [float(v) for v in merged["amount"]],
-                      [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
-                       for v in merged["zip_code"]]))
-        yield pd.DataFrame({
-            "seq": rows["seq"].to_numpy(np.int64), "account_id": acct,
-            "log_amount": np.log1p(np.abs(amount)), "prev_small": prev_small.astype(float),
-            "within_minute": within.astype(float), "same_zip": zip_ok.astype(float)})
-    return step
+        attempt = time.time_ns() // 1000
+        names = ["account_id", "t", "seq", "amount", "zip_code"]
+        rows = usable(batch, "arrival").where(~F.isnan("amount")).select(*names, F.lit(1).alias("__new"))
+        # State adds one row per account at most, so no account of a smaller micro-batch needs splitting.
+        split = batch.count() >= int_setting(spark, ROWS_PER_CHUNK_KEY, DEFAULT_ROWS_PER_CHUNK)
+        if state is not None:
+            rows = rows.unionByName(spark.read.schema(LAST_ROWS).parquet(state).withColumn("__new", F.lit(0)))
+        # A kept row comes before a copy of it that arrives again, which then counts as seen.
+        pairs = pair_with_previous(rows, ["amount", "zip_code"], tiebreak=["__new"], split=split).where("__new = 1")
+        scores = pairs.select("seq", "account_id", *feature_columns()).select("seq", "account_id", score_expression(self.coefficients).alias("score"))
+        scores.write.parquet(_path(self.scores_root, batch_id, attempt))
+        # Combined before the shuffle, so that a busy account sends one row per task.
+        last_rows = rows.groupBy("account_id").agg(F.max(F.struct("t", "seq", "amount", "zip_code")).alias("l")).select("account_id", "l.*")
+        written = _path(f"{self.state_root}/rows", batch_id, attempt)
+        last_rows.write.parquet(written)
+        commit(spark, self.state_root, batch_id, attempt, None, attempt)
+        # State written here earlier is of no more use; the folder of an earlier run stays.
+        if self._replaced is not None:
+            _remove(spark, self._replaced)
+        self._replaced = written
+        self._last = (batch_id, written)
 
 
-def score_stream(txns: DataFrame, coefficients: dict[str, float], buckets: int | None = None) -> DataFrame:
-    """(seq, account_id, score) for every usable row of a streaming transaction DataFrame.
-    Every account's last row stays in state: a row's predecessor may be arbitrarily old."""
-    spark = txns.sparkSession
-    if buckets is None:
-        buckets = int_setting(spark, BUCKETS_KEY, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = (txns.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull()
-                       & F.col("arrived_at").isNotNull() & ~F.isnan("amount"))
-            .select(F.pmod(F.xxhash64("account_id"), F.lit(buckets)).alias("bucket"), "account_id",
-                    F.unix_micros("arrived_at").alias("t"), "seq", "amount", "zip_code"))
-    feats = rows.groupBy("bucket").applyInPandasWithState(
-        _features(DETAILED.small_limit, DETAILED.timeout_us), FEATURES_OUT, STATE, "append", "NoTimeout")
-    return feats.select("seq", "account_id", score_expression(coefficients).alias("score"))
+def score_stream(spark: SparkSession, source: str, state_root: str, scores_root: str, checkpoint: str, coefficients: dict[str, float],
+                 files_per_trigger: int | None = 1, interval: str | None = None) -> StreamingQuery:
+    """Scores of every usable row on a stream of transaction files.  With an ``interval`` the job
+    stays alive; without one it ends when the files now in the folder are done."""
+    scorer = BatchScorer(coefficients, state_root, scores_root)
+    writer = (read_stream(spark, source, DETAILED_TXNS, files_per_trigger).writeStream.foreachBatch(scorer)
+              .option("checkpointLocation", checkpoint))
+    return start_live(writer, interval) if interval else run_available(writer)
+
+
+def committed_scores(spark: SparkSession, state_root: str, scores_root: str) -> DataFrame:
+    """(seq, account_id, score) of all rows so far."""
+    return committed(spark, state_root, scores_root, SCORES)
