@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm.pieces import PieceCoder, encode_once, piece_text, spaced_pieces
-from txnwatch.llm.tables import read_corpus, tokenizer_file
+from txnwatch.llm.tables import read_corpus, release_memory, releasing, tokenizer_file
 
 # The words that are encoded separately: contractions, letters, numbers and other signs, each
 # with at most one space before them, and white space.
@@ -146,7 +146,9 @@ class TextEncoder:
     def _solve(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # a piece of letters only is one word under any pattern that keeps letters together
         cut = [[piece_text(p)] if p.isalpha() else self.words_of(piece_text(p)) for p in pieces]
-        return encode_once(cut, lambda words: self.replay.encode([w.encode() for w in words]))
+        solved = encode_once(cut, lambda words: self.replay.encode([w.encode() for w in words]))
+        release_memory()  # merging takes many times the memory of its result
+        return solved
 
 
 def _encoded(coder: TextEncoder, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +172,7 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_P
     shared = spark.sparkContext.broadcast(ranks)  # as large as the vocabulary file, whatever the corpus
 
     @F.arrow_udf("array<int>")
+    @releasing
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = TextEncoder(shared.value, pattern)
         for batch in batches:
@@ -187,6 +190,7 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
+    @releasing
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoded = _decoded(shared.value)
         for batch in batches:
@@ -202,6 +206,7 @@ def round_trip(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLI
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("ids array<int>, decoded binary")
+    @releasing
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder, decoded = TextEncoder(shared.value, pattern), _decoded(shared.value)
         for batch in batches:

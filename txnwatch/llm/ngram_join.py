@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.components import connected_components
 from txnwatch.llm.shingles import mix, shingle_sets
-from txnwatch.llm.tables import WorkTables, read_corpus, stored
+from txnwatch.llm.tables import WorkTables, read_corpus, release_memory, releasing, stored
 
 SCAN_COST = 40  # entries read per inverted list, for each subset that could be listed instead
 CLASS_RATIO = 1.25
@@ -123,6 +123,7 @@ def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "share": pa.array([number], pa.int32()), **{
             name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind)) for name, (values, kind) in columns.items()}})
 
+    @releasing
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of, number, part = SizeAwareKeys(percent).of, 0, 0
         fresh = lambda: ({name: [] for name in ("doc_id", "text_key", "n_shingles", "node", "sketch")}, [], [], set(), 0)
@@ -144,6 +145,7 @@ def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     yield share(part, number, docs, first, keys)
                     docs, first, keys, seen, size = fresh()
                     number += 1
+                    release_memory()
         if docs["node"]:
             yield share(part, number, docs, first, keys)
 
@@ -162,6 +164,7 @@ def _inverted_lists(shares: DataFrame) -> DataFrame:
     total = shares.agg(F.sum(F.size("keys"))).first()[0] or 0
     bits = max(1, math.ceil(math.log2(total / GROUP_KEYS + 1)))
 
+    @releasing
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -183,6 +186,7 @@ def _inverted_lists(shares: DataFrame) -> DataFrame:
         return np.frombuffer(codes, np.uint32).astype(np.uint64) << np.uint64(8) | np.frombuffer(places, np.uint32) >> np.uint32(24)
 
     def compare(table: pa.Table) -> pa.Table:
+        release_memory()  # of the group before
         sent = list(zip(table.column("codes").to_pylist(), table.column("places").to_pylist()))
         found = np.sort(np.concatenate([values(*pair) for pair in sent]))
         repeated = np.unique(found[1:][found[1:] == found[:-1]])
@@ -192,6 +196,7 @@ def _inverted_lists(shares: DataFrame) -> DataFrame:
             table = table.set_column(table.column_names.index(name), name, pa.array(answers, pa.binary()))
         return table
 
+    @releasing
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -215,6 +220,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, stored)
     texts have to travel.
     """
 
+    @releasing
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
@@ -222,6 +228,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, stored)
             keep = pa.array([(100 + percent) * sketch_distance(a, b) <= (100 - percent) * both for a, b, both in sketches], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
+    @releasing
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = zip(shingle_sets(batch.column("text_a").to_pylist(), n), shingle_sets(batch.column("text_b").to_pylist(), n))

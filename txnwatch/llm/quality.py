@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnwatch.llm.tables import beside, read_corpus, stored, unused
+from txnwatch.llm.tables import beside, read_corpus, releasing, stored, unused
 
 BINS = 16
 MAX_STRENGTH = 10_000.0  # documents that a site's prior counts for at most
@@ -44,6 +44,7 @@ def measures(text: str) -> list[int]:
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
+@releasing
 def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         yield pa.array([measures(text.as_py() or "") for text in batch], pa.list_(pa.int32()))
