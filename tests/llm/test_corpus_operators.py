@@ -145,6 +145,27 @@ def test_ngram_groups_lose_no_link(spark, monkeypatch, n, percent, long_list):
     assert [found[i] for i in range(len(texts))] == brute_groups(texts, n, percent)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SKETCH_NODES", 20)
+    rng = np.random.default_rng(6)
+    passage = [f"p{k}" for k in range(60)]
+    texts = [" ".join(passage + [f"w{k}" for k in rng.integers(0, 10 ** 6, size)]) for size in rng.integers(60, 300, 50)]
+    texts.append(texts[7] + " end")
+    sets = list(ngram_join.shingle_sets(texts, 5))
+    frame = spark.createDataFrame([(k, t, len(s), bytearray(ngram_join.sketch(s))) for k, (t, s) in enumerate(zip(texts, sets))],
+                                  "node long, text string, size long, sketch binary")
+    tables = {}
+
+    def stored(df, label):
+        tables[label] = df.localCheckpoint()
+        return tables[label]
+
+    lists = frame.selectExpr("1L AS key", "node", "node AS group")
+    links = ngram_join._family_links(lists, frame, 5, 80, stored).collect()
+    assert {(r.a, r.b) for r in links} == {(7, 50)}
+    assert {r.node for r in tables["undecided-nodes"].collect()} == {7, 50}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 901)], "a long, b long"))
     found = components.connected_components(links).collect()

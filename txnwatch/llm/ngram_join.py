@@ -8,7 +8,8 @@ the size at which listing subsets begins to cost more than scanning those lists.
 
 Documents of equal sets are one node of the join.  A list's nodes are first compared with one of
 them; only where that leaves a list in several groups are the remaining pairs across groups
-compared: one by one in short lists, and in long ones by a product of incidence matrices, from
+compared: one by one in short lists.  In long ones, sketches first tell which nodes may be similar
+to any of another group; the texts of these are compared by a product of incidence matrices, from
 which only links come out.  So thousands of versions of a text never become millions of rows.
 """
 
@@ -32,7 +33,8 @@ from txnwatch.llm.tables import WorkTables, read_corpus, release_memory, releasi
 SCAN_COST = 40  # entries read per inverted list, for each subset that could be listed instead
 CLASS_RATIO = 1.25
 LONG_LIST = 40  # nodes of an inverted list above which its pairs are not listed one by one
-BLOCK_NODES = 1_000
+SKETCH_NODES = 4_000  # nodes of a block whose sketches are compared with another block's
+BLOCK_NODES = 500  # the same for texts, which take far more memory
 SHARE_KEYS = 250_000  # join keys of the documents that travel as one row
 GROUP_KEYS = 2_000_000  # join keys compared by one task
 
@@ -112,6 +114,31 @@ def sketch_distance(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(one ^ two).sum())
 
 
+def undecided(size: np.ndarray, group: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Whether each set may be similar to one of another group, as far as sketches tell.
+
+    The sets are in order of size, and so of the lengths of their sketches.
+    """
+    width = np.fromiter(map(len, sketches), np.int64, len(sketches)) // 8
+    found = np.zeros(len(size), bool)
+    largest = np.searchsorted(size, 100 * size // percent, side="right")  # behind the last set that is small enough
+    for words in np.unique(width).tolist():
+        first, stop = np.searchsorted(width, [words, words + 1]).tolist()
+        # longer sketches are folded; a row per 64 slots
+        bits = np.array([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, words), axis=0) for s in sketches[first:largest[stop - 1]]]).T.copy()
+        for a in range(first, stop, 64):
+            b = min(a + 64, stop)
+            end = int(largest[b - 1])
+            distance = np.zeros((b - a, end - a), np.int32)
+            for row in bits:
+                distance += np.bitwise_count(row[a - first:b - first, None] ^ row[a - first:end - first])
+            near = (100 + percent) * distance <= (100 - percent) * (size[a:b, None] + size[a:end])
+            near &= group[a:b, None] != group[a:end]
+            found[a:b] |= near.any(axis=1)
+            found[a:end] |= near.any(axis=0)
+    return found
+
+
 def _sets_with_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Shares of documents, one per row: their ids, text_keys, sizes (of their sets) and nodes (hashes
     of the sets); of each different set, at the place of its first document, a sketch and the join keys."""
@@ -245,19 +272,35 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, stored)
     return stored(near.join(of_b, "b").join(of_a, "a").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"), "similar-sets")
 
 
+def _block_pairs(nodes: DataFrame, size: int) -> DataFrame:
+    """``nodes`` cut into blocks of about this size within each family, once per pair (i, j) of blocks
+    that a node's own block is in."""
+    blocks = nodes.groupBy("family").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select(*nodes.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def _family_links(lists: DataFrame, texts: DataFrame, n: int, percent: int, stored) -> DataFrame:
     """Links (a, b) between different groups among nodes that long lists connect.
 
     Lists that share nodes mostly hold the same versions of one text, so their nodes are compared
-    as one family: in blocks of bounded size, every pair of blocks in a task of its own.
+    as one family: in blocks of bounded size, every pair of blocks in a task of its own.  Most nodes
+    only share a passage; their sketches tell, and their texts stay where they are.
     """
     families = connected_components(lists.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")), stored=stored)
-    nodes = stored(families.join(lists.groupBy("node").agg(F.first("group").alias("group")), "node")
-                   .select("node", "group", F.col("component").alias("family")), "families")
-    blocks = nodes.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    placed = nodes.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = placed.join(texts, "node").select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "group", "text")
+    nodes = stored(families.join(lists.groupBy("node").agg(F.first("group").alias("group")), "node").join(texts.select("node", "size", "sketch"), "node")
+                   .select("node", "group", F.col("component").alias("family"), "size", "sketch"), "families")
+
+    def compare_sketches(table: pa.Table) -> pa.Table:
+        table = table.sort_by("size")
+        size, group = table.column("size").to_numpy(), table.column("group").to_numpy()
+        keep = undecided(size, group, table.column("sketch").to_pylist(), percent)
+        return table.select(["family", "node", "group"]).filter(pa.array(keep))
+
+    left = _block_pairs(nodes, SKETCH_NODES).groupBy("family", "i", "j").applyInArrow(compare_sketches, "family long, node long, group long")
+    left = stored(left.distinct(), "undecided-nodes")
+    dealt = _block_pairs(left.join(texts.select("node", "text"), "node"), BLOCK_NODES)
 
     def compare(table: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table.column("text").to_pylist(), n))
@@ -315,7 +358,9 @@ def _grouped(rows: DataFrame, n: int, percent: int, stored) -> DataFrame:
     wanted = lists.select("node").distinct()
     sources = (sets.join(wanted, "node").groupBy("node")
                .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"), F.first("sketch", ignorenulls=True).alias("sketch")))
-    texts = stored(rows.join(sources, "text_key").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text", "size", "sketch"))), "candidate-texts")
+    # a node has one text_key here; grouping by both keeps the join's partitions, so texts travel once
+    texts = stored(rows.join(sources, "text_key").groupBy("text_key", "node").agg(*(F.first(c).alias(c) for c in ("text", "size", "sketch")))
+                   .drop("text_key"), "candidate-texts")
 
     pair = lambda one, two: (F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
     links = None
