@@ -108,9 +108,32 @@ def test_alignment_equals_comparing_all_token_pairs(docs):
     assert alignment.align_tokens(docs.limit(0), definition("byte_bpe_50k.json"), model).count() == 0
 
 
-def test_repeated_links_are_held_once():
+def new_aligner(digest):
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as source:
-        aligner = alignment.Aligner(alignment.byte_level_side(definition("byte_bpe_50k.json")), alignment.piece_side(source.read()), digest=True)
+        return alignment.Aligner(alignment.byte_level_side(definition("byte_bpe_50k.json")), alignment.piece_side(source.read()), digest)
+
+
+def test_known_pieces_are_not_aligned_again(monkeypatch):
+    aligner, write, tokens = new_aligner(digest=True), alignment._group_texts, []
+    monkeypatch.setattr(alignment, "_group_texts", lambda a, *rest: tokens.append(len(a)) or write(a, *rest))
+    found = aligner.align(["the house, " * 500, "the house"])
+    assert found["n_a"][0] >= 1500 and 0 < sum(tokens) < 20
+
+
+@pytest.mark.parametrize("remembered", [0, 300_000])
+def test_white_space_at_the_ends_of_texts_stays_apart(monkeypatch, remembered):
+    monkeypatch.setattr(alignment, "MAX_PIECES", remembered)
+    texts = ["one    ", "two", "\n", " three", "\t\n four\n", "\n five \n", "a ▁ sign", "  ", "", "one two"]
+    aligner = new_aligner(digest=False)
+    for run in (texts, texts[::-1]):
+        found = aligner.align(run)
+        for k, wanted in enumerate(brute_alignment(run)):
+            a, b, groups, links = wanted or ([], [], [], [])
+            assert [found[name][k] for name in ("n_a", "n_b", "n_groups", "n_links", "groups")] == [len(a), len(b), len(groups), len(links), ";".join(groups)]
+
+
+def test_repeated_links_are_held_once():
+    aligner = new_aligner(digest=True)
     found = aligner.align(["the house " * 500, "", "the house"])
     assert found["n_links"][0] >= 1000 and len(found["pair"]) < 20
     assert sum(found["times"]) == sum(found["n_links"]) and sum(found["sizes"]) == len(found["pair"])
